@@ -504,20 +504,22 @@ def deck_health(spark: SparkSession, base: str) -> DataFrame:
 
 def deck_kpis(spark: SparkSession, base: str, now: datetime = NOW) -> DataFrame:
     """Headline numbers of the operations view in one row."""
-    h = health_overlay(spark, base).agg(
-        F.count(F.lit(1)).alias("total"),
+    h = health_overlay(spark, base).select(
+        F.lit(True).alias("_pipe"), "registry_status", "row_state", F.lit(None).cast("timestamp").alias("created_at")
+    )
+    w = table(spark, base, "wbatch_log").filter(F.col("status") == "pending").select(
+        F.lit(False).alias("_pipe"), F.lit(None).cast("string").alias("registry_status"),
+        F.lit(None).cast("string").alias("row_state"), "created_at",
+    )
+    agg = h.unionByName(w).agg(
+        F.count_if(F.col("_pipe")).alias("total"),
         F.count_if(F.col("registry_status") == "ACTIVE").alias("active"),
         F.count_if(F.col("row_state") == "run").alias("running"),
         F.count_if(F.col("row_state") == "fail").alias("failed"),
+        F.count_if(~F.col("_pipe")).alias("pending_batches"),
+        F.min("created_at").alias("oldest"),
     )
-    w = (
-        table(spark, base, "wbatch_log")
-        .filter(F.col("status") == "pending")
-        .agg(F.count(F.lit(1)).alias("pending_batches"), F.min("created_at").alias("oldest"))
-    )
-    # both sides are single-row aggregates
-    j = h.join(w, how="inner", on=F.lit(True))
-    return j.select(
+    return agg.select(
         "total",
         "active",
         "running",
