@@ -176,9 +176,12 @@ def check_headers(landed_files: DataFrame, file_lines: DataFrame, column_registr
     )
 
 
-def data_rows(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Non-empty data lines (after the header) of delimited files with their parsed fields."""
-    h = headers(landed_files, file_lines)
+def data_rows(landed_files: DataFrame, file_lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Non-empty data lines (after the header) of delimited files with their parsed fields.
+
+    ``heads`` (file_id, delimiter, header) may be passed when already computed.
+    """
+    h = (heads if heads is not None else headers(landed_files, file_lines)).select("file_id", "delimiter", "header")
     lines = file_lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     j = lines.join(h, "file_id")
     fields = split_fields(F.col("line"), F.col("delimiter"))
@@ -211,7 +214,7 @@ def schema_drift(checked: DataFrame) -> DataFrame:
         (F.col("i") + 1).alias("ordinal"),
         "h",
         F.array_contains("expected", F.col("h")).alias("h_known"),
-        F.element_at("expected", F.col("i") + 1).alias("r_at"),
+        F.try_element_at("expected", F.col("i") + 1).alias("r_at"),
         "expected",
     )
     hdr = hdr.withColumn("r_at_in_header", F.lit(None).cast("boolean"))
@@ -233,7 +236,7 @@ def schema_drift(checked: DataFrame) -> DataFrame:
         (F.col("j") + 1).alias("ordinal"),
         "r",
         F.array_contains("header", F.col("r")).alias("r_known"),
-        F.element_at("header", F.col("j") + 1).alias("h_at"),
+        F.try_element_at("header", F.col("j") + 1).alias("h_at"),
         "header",
     )
     consumed = F.col("h_at").isNotNull() & ~F.array_contains(F.col("expected_all"), F.col("h_at"))
