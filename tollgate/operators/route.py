@@ -31,27 +31,38 @@ def production_keys(production: DataFrame, keys: Sequence[str]) -> DataFrame:
     return production.select(*keys).distinct().withColumn(HIT, F.lit(True))
 
 
-def route_existence(good: DataFrame, production: DataFrame, column: str) -> DataFrame:
-    """Add ``route`` (waiting | production) by an existence column compared with ``=``."""
+def _split(joined: DataFrame, reason: str | None) -> DataFrame:
+    route = F.when(F.col(HIT).isNotNull(), F.lit("waiting")).otherwise(F.lit("production"))
+    if reason:
+        route = F.when(F.col(reason).isNotNull(), F.lit("quarantine")).otherwise(route)
+    return joined.withColumn("route", route).drop(HIT)
+
+
+def route_existence(rows: DataFrame, production: DataFrame, column: str, reason: str | None = None) -> DataFrame:
+    """Add ``route`` (waiting | production) by an existence column compared with ``=``.
+
+    With ``reason``, rows carrying a reject reason are routed to quarantine in the same pass
+    (their typed key is NULL, so they never match).
+    """
     keys = production_keys(production.filter(F.col(column).isNotNull()), [column])
-    joined = good.join(keys, on=column, how="left")
-    return joined.withColumn(
-        "route", F.when(F.col(HIT), F.lit("waiting")).otherwise(F.lit("production"))
-    ).drop(HIT)
+    return _split(rows.join(keys, on=column, how="left"), reason)
+
 
+def route_natural_key(rows: DataFrame, production: DataFrame, keys: Sequence[str], reason: str | None = None) -> DataFrame:
+    """Add ``route`` by a composite key compared NULL-safe (a NULL key part does collide).
 
-def route_natural_key(good: DataFrame, production: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``route`` by a composite key compared NULL-safe (a NULL key part does collide)."""
+    With ``reason``, rows carrying a reject reason take no part in the join and go to quarantine.
+    """
     pk = production_keys(production, keys)
     pk = pk.select(*[F.col(k).alias(f"_p_{k}") for k in keys], HIT)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
         cond = c if cond is None else cond & c
-    joined = good.join(pk, on=cond, how="left")
-    return joined.withColumn(
-        "route", F.when(F.col(HIT), F.lit("waiting")).otherwise(F.lit("production"))
-    ).drop(HIT, *[f"_p_{k}" for k in keys])
+    if reason:
+        cond = cond & F.col(reason).isNull()
+    joined = rows.join(pk, on=cond, how="left").drop(*[f"_p_{k}" for k in keys])
+    return _split(joined, reason)
 
 
 def route_settled(

@@ -17,7 +17,7 @@ from tollgate.clock import LOAD_DATE, NOW, ts_literal
 from tollgate.functions.casting import cast_to, valid_as
 from tollgate.operators.route import key_hash, route_existence
 from tollgate.operators.validate import reject_reason, typed_columns
-from tollgate.session import table
+from tollgate.session import spread, table
 from tollgate.sources import landed
 from tollgate.spec import TableSpec, load_specs
 
@@ -27,7 +27,7 @@ RETENTION_DAYS = 7
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, base, "landed_files"), table(spark, base, "file_lines")
+    return table(spark, base, "landed_files"), spread(table(spark, base, "file_lines"))
 
 
 def file_path_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -221,7 +221,7 @@ def standardise_status(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger_routes(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Every ledger data row of the run with ``route``: quarantine, waiting (entry_date already in
-    production) or production. Typed columns are set on good rows."""
+    production) or production, decided in one pass. Typed columns are set on good rows."""
     spec, rows = classified_rows(spark, base, "ledger_entries")
     good_row = F.col("reason").isNull()
     typed = rows.select(
@@ -232,17 +232,12 @@ def ledger_routes(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -
         *[F.when(good_row, cast_to(F.col(c.name), c.token)).alias(c.name) for c in spec.columns],
     )
     prod = table(spark, base, "ledger_prod").select("entry_date")
-    good = typed.filter(F.col("reason").isNull())
-    bad = typed.filter(F.col("reason").isNotNull()).withColumn("route", F.lit("quarantine"))
-    routed = route_existence(good, prod, "entry_date")
-    return routed.unionByName(bad)
+    return route_existence(typed, prod, "entry_date", reason="reason")
 
 
 def ledger_file_ingest(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Per ledger file of the run: header verdict and rows read, quarantined, held and loaded."""
-    lf = table(spark, base, "landed_files")
-    hc = checked_headers(spark, base).filter(F.col("table_name") == "ledger_entries").select("file_id", "header_ok")
-    files = hc.join(lf.select("file_id"), "file_id")
+    files = checked_headers(spark, base).filter(F.col("table_name") == "ledger_entries").select("file_id", "header_ok")
     r = ledger_routes(spark, base, load_date)
     counts = r.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows_read"),

@@ -50,3 +50,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a CPU-heavy stage at least as many tasks as the cluster has cores.
+
+    Large inputs already arrive in many splits and are returned unchanged; a scan of a few large
+    row groups is repartitioned (by ``keys`` when given, so a later join on them reuses it).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -92,23 +92,21 @@ def current_columns(column_registry: DataFrame) -> DataFrame:
 
 def load_specs(table_registry: DataFrame, column_registry: DataFrame, table_name: str) -> list[TableSpec]:
     """Definitions of one table name, one per distinct definition, each naming its sources."""
-    cols = (
+    regs = table_registry.filter(F.col("table_name") == table_name).select(
+        "source_id", "load_type", "existence_check_column", "natural_key"
+    )
+    joined = (
         current_columns(column_registry)
         .filter(F.col("table_name") == table_name)
         .select("source_id", "column_name", "target_data_type", "is_nullable", "column_order")
-        .distinct()
-        .collect()
-    )
-    regs = (
-        table_registry.filter(F.col("table_name") == table_name)
-        .select("source_id", "load_type", "existence_check_column", "natural_key")
+        .join(regs, "source_id", "left")
         .distinct()
         .collect()
     )
     by_source: dict[int, list] = {}
-    for r in cols:
+    for r in joined:
         by_source.setdefault(r.source_id, []).append(r)
-    reg = {r.source_id: r for r in regs}
+    reg = {r.source_id: r for r in joined}
     grouped: dict[tuple, list[int]] = {}
     for sid, rows in by_source.items():
         columns = tuple(
