@@ -194,3 +194,124 @@ SELECT *, CASE WHEN prod_prev_24h <> 0 THEN (prod_24h - prod_prev_24h) * 100.0 /
             ELSE qtn_24h * 100.0 / (prod_24h + qtn_24h + wait_24h) END::DOUBLE AS qtn_rate
 FROM s
 """
+
+HOURLY_BUCKETS_SQL = """
+WITH n AS (SELECT date_trunc('hour', TIMESTAMPTZ '2026-01-01 00:00:00+00') AS h),
+     edges AS (SELECT h - k * INTERVAL 1 HOUR AS edge FROM n, range(16) t(k)),
+     r AS (SELECT date_trunc('hour', ended_at) AS edge, sum(coalesce(rows_to_production, 0)) AS p,
+                  sum(coalesce(rows_quarantined, 0)) AS q, sum(coalesce(rows_to_waiting, 0)) AS w
+           FROM run_log WHERE stage = 'PRODUCTION' AND status = 'success'
+             AND ended_at > TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 16 HOUR GROUP BY 1)
+SELECT e.edge, coalesce(p, 0)::BIGINT AS prod, coalesce(q, 0)::BIGINT AS qtn, coalesce(w, 0)::BIGINT AS wait,
+       CASE WHEN coalesce(p, 0) + coalesce(q, 0) + coalesce(w, 0) = 0 THEN 0.0
+            ELSE round(coalesce(q, 0) * 100.0 / (coalesce(p, 0) + coalesce(q, 0) + coalesce(w, 0)), 2) END::DOUBLE AS qtn_rate
+FROM edges e LEFT JOIN r USING (edge)
+"""
+
+PENDING_AT_EDGES_SQL = """
+WITH n AS (SELECT date_trunc('hour', TIMESTAMPTZ '2026-01-01 00:00:00+00') AS h),
+     edges AS (SELECT h - k * INTERVAL 1 HOUR AS edge FROM n, range(16) t(k)),
+     c AS (SELECT * FROM wbatch_log
+           WHERE status = 'pending' OR resolved_at > TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 16 HOUR)
+SELECT e.edge, count(c.wbatch_id) AS pending
+FROM edges e LEFT JOIN c ON c.created_at <= e.edge AND (c.resolved_at IS NULL OR c.resolved_at > e.edge)
+GROUP BY e.edge
+"""
+
+RUN_ROLLUP_SQL = """
+WITH g AS (
+  SELECT run_id, max(source_id) AS source_id, max(table_name) AS table_name, max(triggered_by) AS triggered_by,
+         min(started_at) AS started_at, max(ended_at) AS ended_at,
+         CASE WHEN count(*) FILTER (WHERE stage = 'EXTRACT') = 0 THEN NULL
+              WHEN bool_or(stage = 'EXTRACT' AND status = 'failed') THEN 'failed'
+              WHEN bool_or(stage = 'EXTRACT' AND status = 'running') THEN 'running' ELSE 'success' END AS extract_state,
+         CASE WHEN count(*) FILTER (WHERE stage = 'PRODUCTION') = 0 THEN NULL
+              WHEN bool_or(stage = 'PRODUCTION' AND status = 'failed') THEN 'failed'
+              WHEN bool_or(stage = 'PRODUCTION' AND status = 'running') THEN 'running' ELSE 'success' END AS transform_state,
+         sum(rows_processed) FILTER (WHERE stage = 'EXTRACT')::BIGINT AS rows_processed,
+         sum(rows_to_production)::BIGINT AS rows_to_production, sum(rows_to_waiting)::BIGINT AS rows_to_waiting,
+         sum(rows_quarantined)::BIGINT AS rows_quarantined, min(error_message) AS error_message
+  FROM run_log GROUP BY run_id)
+SELECT run_id, source_id, table_name, triggered_by, started_at, ended_at,
+       round(epoch_us(ended_at - started_at) / 1e6, 2)::DECIMAL(12,2) AS duration_s, extract_state, transform_state,
+       CASE WHEN 'failed' IN (extract_state, transform_state) THEN 'failed'
+            WHEN 'running' IN (extract_state, transform_state) THEN 'running' ELSE 'success' END AS status,
+       rows_processed, rows_to_production, rows_to_waiting, rows_quarantined,
+       coalesce(ceil(rows_processed / 100000), 0)::BIGINT AS extract_batches, error_message
+FROM g
+"""
+
+LATEST_STAGE_STATE_SQL = """
+WITH r AS (SELECT * FROM run_log WHERE source_id IS NOT NULL),
+     latest AS (SELECT source_id, table_name, arg_max(run_id, id) AS run_id FROM r GROUP BY 1, 2),
+     rows AS (SELECT r.* FROM r JOIN latest USING (source_id, table_name, run_id))
+SELECT source_id, table_name, max(run_id) AS run_id,
+       CASE WHEN bool_or(stage = 'EXTRACT' AND status = 'failed') THEN 'crit'
+            WHEN bool_or(stage = 'EXTRACT' AND status = 'running') THEN 'run'
+            WHEN bool_or(stage = 'EXTRACT' AND status = 'success') THEN 'ok'
+            WHEN bool_or(stage = 'EXTRACT') THEN 'warn' ELSE 'idle' END AS extract_dot,
+       CASE WHEN bool_or(stage = 'PRODUCTION' AND status = 'failed') THEN 'crit'
+            WHEN bool_or(stage = 'PRODUCTION' AND status = 'running') THEN 'run'
+            WHEN bool_or(stage = 'PRODUCTION' AND status = 'success') THEN 'ok'
+            WHEN bool_or(stage = 'PRODUCTION') THEN 'warn' ELSE 'idle' END AS production_dot,
+       min(error_message) AS error_message
+FROM rows GROUP BY 1, 2
+"""
+
+TIME_WINDOW_PLAN_SQL = """
+WITH s AS (SELECT source_id, settling_lag_minutes FROM table_registry
+           WHERE extraction_strategy = 'TIME_WINDOW' AND status = 'ACTIVE'),
+     l AS (SELECT source_id, max(window_end) AS last_end FROM measure_prod GROUP BY 1),
+     b AS (SELECT s.source_id, coalesce(l.last_end, TIMESTAMPTZ '2025-10-01 00:00:00+00') AS start_at,
+                  TIMESTAMPTZ '2026-01-01 00:00:00+00' - s.settling_lag_minutes * INTERVAL 1 MINUTE AS limit_at
+           FROM s LEFT JOIN l USING (source_id))
+SELECT source_id, ws AS window_start, ws + INTERVAL 1 HOUR AS window_end
+FROM b, LATERAL (SELECT unnest(generate_series(start_at, limit_at - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS ws)
+"""
+
+METRIC_REGISTRY_SQL = """
+SELECT 'readings' AS metric, window_date, count(*)::DOUBLE AS value FROM measure_prod GROUP BY 2
+UNION ALL
+SELECT 'restated_share', window_date, (count(*) FILTER (WHERE restated) / count(*))::DOUBLE FROM measure_prod GROUP BY 2
+UNION ALL
+SELECT 'avg_confidence', window_date, avg(confidence)::DOUBLE FROM measure_prod GROUP BY 2
+UNION ALL
+SELECT 'peak_hour_measure', window_date, max(s)::DOUBLE
+FROM (SELECT window_date, window_bucket, sum(measure) AS s FROM measure_prod GROUP BY 1, 2) GROUP BY 2
+"""
+
+FILE_PATH_PARSE_SQL = """
+WITH p AS (SELECT *, regexp_matches(file_path, '^landing/([^/]+)/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\\.([^./]+)$') AS ok,
+                  regexp_extract(file_path, '^landing/([^/]+)/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\\.([^./]+)$',
+                                 ['slug', 'tbl', 'd', 'name', 'ext']) AS m
+           FROM landed_files),
+     q AS (SELECT *, lower(m.ext) AS e,
+                  CASE lower(m.ext) WHEN 'csv' THEN 'CSV' WHEN 'jsonl' THEN 'JSON' WHEN 'json' THEN 'JSON'
+                                    WHEN 'xml' THEN 'XML' ELSE 'TXT' END AS k FROM p)
+SELECT file_id, CASE WHEN ok THEN m.slug END AS slug, CASE WHEN ok THEN m.tbl END AS "table",
+       CASE WHEN ok THEN try_strptime(m.d, '%Y-%m-%d')::DATE END AS landed_on, CASE WHEN ok THEN m.name END AS name,
+       CASE WHEN ok THEN e END AS ext, CASE WHEN ok THEN k END AS kind,
+       coalesce(ok AND k = file_format AND m.tbl = table_name, false) AS consistent
+FROM q
+"""
+
+LOAD_VERIFICATION_SQL = """
+WITH f AS (SELECT file_id, file_format, row_count FROM landed_files WHERE processing_status = 'LOADED'),
+     c AS (SELECT l.file_id, count(*) FILTER (WHERE
+                CASE WHEN f.file_format IN ('CSV', 'TXT') THEN l.line <> '' AND l.line_no > 1
+                     WHEN f.file_format = 'JSON' THEN l.line <> ''
+                     WHEN f.file_format = 'XML' THEN starts_with(l.line, '<entry>') OR starts_with(l.line, '<row>')
+                     ELSE false END) AS n
+           FROM file_lines l JOIN f USING (file_id) GROUP BY 1)
+SELECT f.file_id, f.file_format, f.row_count, coalesce(c.n, 0) AS data_rows,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN 'empty'
+            WHEN f.row_count IS NULL OR f.row_count <> coalesce(c.n, 0) THEN 'mismatch' ELSE 'verified' END AS verdict
+FROM f LEFT JOIN c USING (file_id)
+"""
+
+RETENTION_CANDIDATES_SQL = """
+SELECT file_id, file_path, processed_timestamp,
+       floor(epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - processed_timestamp) / 86400)::INT AS age_days
+FROM landed_files
+WHERE processing_status = 'LOADED' AND processed_timestamp < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY
+"""
