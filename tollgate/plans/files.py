@@ -17,7 +17,7 @@ from tollgate.clock import LOAD_DATE, NOW, ts_literal
 from tollgate.functions.casting import cast_to, valid_as
 from tollgate.operators.route import key_hash, route_existence
 from tollgate.operators.validate import reject_reason, typed_columns
-from tollgate.session import spread, table
+from tollgate.session import table
 from tollgate.sources import landed
 from tollgate.spec import TableSpec, load_specs
 
@@ -27,7 +27,7 @@ RETENTION_DAYS = 7
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, base, "landed_files"), spread(table(spark, base, "file_lines"))
+    return table(spark, base, "landed_files"), table(spark, base, "file_lines")
 
 
 def file_path_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -134,11 +134,9 @@ def staged_rows(spark: SparkSession, base: str, table_name: str, spec: TableSpec
     lf = lf.filter(F.col("table_name") == table_name)
     fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
     ok = landed.check_headers(lf, fl, table(spark, base, "column_registry")).filter(F.col("header_ok"))
-    files = lf.join(ok.select("file_id"), "file_id", "left_semi")
-    rows = landed.data_rows(files, fl, ok)
     slugs = table(spark, base, "table_registry").select("source_id", F.col("source_slug").alias("source_system")).distinct()
-    meta = files.select("file_id", "source_id").join(slugs, "source_id", "left")
-    rows = rows.join(meta, "file_id")
+    heads = ok.select("file_id", "source_id", "delimiter", "header").join(slugs, "source_id", "left")
+    rows = landed.data_rows(lf, fl, heads)
     cols = [F.try_element_at("fields", F.lit(i + 1)).alias(n) for i, n in enumerate(names)]
     merged = TableSpec(table_name, specs[0].columns, specs[0].load_type, specs[0].existence_column, specs[0].natural_key)
     return merged, rows.select("file_id", "line_no", "source_id", "source_system", *cols)
@@ -289,32 +287,26 @@ def shipment_key_ingest(spark: SparkSession, base: str) -> DataFrame:
     spec, rows = classified_rows(spark, base, "shipments")
     keys = list(spec.natural_key) or ["depot_code", "ship_ref"]
     lf = table(spark, base, "landed_files").select("file_id", "landing_timestamp")
-    rows = rows.join(lf, "file_id")
+    # one pass over the rows: counts per (file, key, good/bad); everything below is on that
+    per = (
+        rows.join(lf, "file_id")
+        .groupBy("file_id", "landing_timestamp", *keys, F.col("reason").isNull().alias("good"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     order = F.struct("landing_timestamp", "file_id")
-    good = rows.filter(F.col("reason").isNull())
-    per_file_key = good.groupBy("file_id", "landing_timestamp", *keys).agg(F.count(F.lit(1)).alias("n"))
-    first = per_file_key.groupBy(*keys).agg(F.min(order).alias("_first"))
-    cond = None
+    first = per.filter("good").groupBy(*keys).agg(F.min(order).alias("_first"))
     fk = first.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_first")
+    cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_f_{k}"))
         cond = c if cond is None else cond & c
-    routed = per_file_key.join(fk, cond, "left")
-    later = order > F.col("_first")
-    good_counts = routed.groupBy("file_id").agg(
-        F.sum(F.when(later, F.col("n")).otherwise(0)).alias("rows_to_waiting"),
-        F.sum(F.when(~later, F.col("n")).otherwise(0)).alias("rows_to_production"),
-    )
-    all_counts = rows.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("reason").isNotNull()).alias("rows_quarantined")
-    )
-    j = all_counts.join(good_counts, "file_id", "left")
-    return j.select(
-        "file_id",
-        F.col("rows_read").cast("bigint").alias("rows_read"),
-        F.col("rows_quarantined").cast("bigint").alias("rows_quarantined"),
-        F.coalesce("rows_to_waiting", F.lit(0)).cast("bigint").alias("rows_to_waiting"),
-        F.coalesce("rows_to_production", F.lit(0)).cast("bigint").alias("rows_to_production"),
+    routed = per.join(fk, cond & F.col("good"), "left")
+    later = F.col("good") & (order > F.col("_first"))
+    return routed.groupBy("file_id").agg(
+        F.sum("n").cast("bigint").alias("rows_read"),
+        F.sum(F.when(~F.col("good"), F.col("n")).otherwise(0)).cast("bigint").alias("rows_quarantined"),
+        F.sum(F.when(later, F.col("n")).otherwise(0)).cast("bigint").alias("rows_to_waiting"),
+        F.sum(F.when(F.col("good") & ~later, F.col("n")).otherwise(0)).cast("bigint").alias("rows_to_production"),
     )
 
 

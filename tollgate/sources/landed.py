@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgate.session import spread
+
 # Characters of the file head used to decide the delimiter.
 SNIFF_CHARS = 65_536
 # Share of sampled lines that must agree with line 1 for a delimiter to qualify.
@@ -90,28 +92,29 @@ def detect_delimiters(landed_files: DataFrame, file_lines: DataFrame) -> DataFra
     files = delimited_files(landed_files).select("file_id")
     head = file_lines.filter(F.col("line_no") <= SNIFF_CHARS + 1).join(files, "file_id", "left_semi")
     w = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = head.withColumn("_end", F.sum(F.length("line") + 1).over(w) - 1).filter(F.col("_end") <= SNIFF_CHARS)
-    cands = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(d).alias("d")) for i, d in enumerate(DELIMITERS)])
-    per = head.select("file_id", "line_no", "line", F.explode(cands).alias("c")).select(
-        "file_id", "line_no", "line", "c.rank", "c.d", count_outside_quotes(F.col("line"), F.col("c.d")).alias("n")
-    )
-    first = per.filter(F.col("line_no") == 1).select("file_id", "rank", F.col("n").alias("first_n"))
-    stats = (
-        per.filter(F.col("line") != "")
-        .join(first, ["file_id", "rank"], "left")
-        .groupBy("file_id", "rank", "d")
-        .agg(
-            F.max("first_n").alias("first_n"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("n") == F.col("first_n")).alias("same"),
-        )
-    )
-    qualifying = stats.filter((F.col("first_n") > 0) & (F.col("same") >= F.lit(SNIFF_AGREEMENT) * F.col("lines")))
-    best = qualifying.groupBy("file_id").agg(
-        F.min_by("d", F.struct((-F.col("same")).alias("s"), F.col("rank").alias("r"))).alias("delimiter")
+    counts = [count_outside_quotes(F.col("line"), F.lit(d)) for d in DELIMITERS]
+    head = head.select(
+        "line_no",
+        "file_id",
+        (F.col("line") != "").alias("nonempty"),
+        (F.sum(F.length("line") + 1).over(w) - 1).alias("_end"),
+        *[c.alias(f"n{i}") for i, c in enumerate(counts)],
+        *[F.first(F.when(F.col("line_no") == 1, c)).over(w).alias(f"f{i}") for i, c in enumerate(counts)],
+    ).filter(F.col("_end") <= SNIFF_CHARS)
+    stats = head.groupBy("file_id").agg(
+        F.count_if("nonempty").alias("lines"),
+        *[F.max(f"f{i}").alias(f"f{i}") for i in range(len(DELIMITERS))],
+        *[F.count_if(F.col("nonempty") & (F.col(f"n{i}") == F.col(f"f{i}"))).alias(f"s{i}") for i in range(len(DELIMITERS))],
     )
-    have_lines = head.select("file_id").distinct()
-    return have_lines.join(best, "file_id", "left").select("file_id", F.coalesce("delimiter", F.lit(",")).alias("delimiter"))
+    # the qualifying candidate with most agreeing lines; ties go to the earlier candidate
+    best = F.lit(None).cast("string")
+    best_n = F.lit(-1)
+    for i, d in enumerate(DELIMITERS):
+        ok = (F.col(f"f{i}") > 0) & (F.col(f"s{i}") >= F.lit(SNIFF_AGREEMENT) * F.col("lines"))
+        better = ok & (F.col(f"s{i}") > best_n)
+        best = F.when(better, F.lit(d)).otherwise(best)
+        best_n = F.when(better, F.col(f"s{i}")).otherwise(best_n)
+    return stats.select("file_id", F.coalesce(best, F.lit(",")).alias("delimiter"))
 
 
 def headers(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
@@ -179,14 +182,16 @@ def check_headers(landed_files: DataFrame, file_lines: DataFrame, column_registr
 def data_rows(landed_files: DataFrame, file_lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Non-empty data lines (after the header) of delimited files with their parsed fields.
 
-    ``heads`` (file_id, delimiter, header) may be passed when already computed.
+    ``heads`` (file_id, delimiter, header, and any per-file columns to carry) may be passed when
+    already computed; its extra columns are kept on every row.
     """
-    h = (heads if heads is not None else headers(landed_files, file_lines)).select("file_id", "delimiter", "header")
-    lines = file_lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    h = heads if heads is not None else headers(landed_files, file_lines)
+    carry = [c for c in h.columns if c not in ("file_id", "delimiter", "header")]
+    lines = spread(file_lines.filter((F.col("line_no") > 1) & (F.col("line") != "")))
     j = lines.join(h, "file_id")
     fields = split_fields(F.col("line"), F.col("delimiter"))
     return j.select(
-        "file_id", "line_no", "line", "delimiter", F.size("header").alias("width"), fields.alias("fields")
+        "file_id", "line_no", "line", "delimiter", F.size("header").alias("width"), fields.alias("fields"), *carry
     )
 
 
