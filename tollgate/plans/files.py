@@ -119,6 +119,14 @@ def table_specs(spark: SparkSession, base: str, table_name: str) -> list[TableSp
     return load_specs(table(spark, base, "table_registry"), table(spark, base, "column_registry"), table_name)
 
 
+def table_checks(spark: SparkSession, base: str, table_name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed files of one table, their lines, and the header check of its delimited files."""
+    lf, fl = _inputs(spark, base)
+    lf = lf.filter(F.col("table_name") == table_name)
+    fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
+    return lf, fl, landed.check_headers(lf, fl, table(spark, base, "column_registry"))
+
+
 def staged_rows(spark: SparkSession, base: str, table_name: str, spec: TableSpec | None = None) -> tuple[TableSpec, DataFrame]:
     """Text rows of one table's delimited files whose header passed, one column per registered column.
 
@@ -130,10 +138,8 @@ def staged_rows(spark: SparkSession, base: str, table_name: str, spec: TableSpec
     names = specs[0].names
     if any(s.names != names for s in specs):
         raise ValueError(f"{table_name}: sources disagree on the registered columns; load them separately")
-    lf, fl = _inputs(spark, base)
-    lf = lf.filter(F.col("table_name") == table_name)
-    fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
-    ok = landed.check_headers(lf, fl, table(spark, base, "column_registry")).filter(F.col("header_ok"))
+    lf, fl, checks = table_checks(spark, base, table_name)
+    ok = checks.filter(F.col("header_ok"))
     slugs = table(spark, base, "table_registry").select("source_id", F.col("source_slug").alias("source_system")).distinct()
     heads = ok.select("file_id", "source_id", "delimiter", "header").join(slugs, "source_id", "left")
     rows = landed.data_rows(lf, fl, heads)
@@ -235,7 +241,7 @@ def ledger_routes(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -
 
 def ledger_file_ingest(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Per ledger file of the run: header verdict and rows read, quarantined, held and loaded."""
-    files = checked_headers(spark, base).filter(F.col("table_name") == "ledger_entries").select("file_id", "header_ok")
+    files = table_checks(spark, base, "ledger_entries")[2].select("file_id", "header_ok")
     r = ledger_routes(spark, base, load_date)
     counts = r.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows_read"),

@@ -39,9 +39,24 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_READS: dict[tuple, DataFrame] = {}
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one warehouse or input table stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+    """Read one input table stored as ``<base>/<name>.parquet``.
+
+    Reads are remembered per session and path (local paths also by modification time), so a job
+    that uses a table in several branches lists its files and reads its footers once, and the
+    branches share one scan node.
+    """
+    path = os.path.join(base, f"{name}.parquet")
+    stamp = os.stat(path).st_mtime_ns if os.path.exists(path) else None
+    key = (id(spark), path, stamp)
+    df = _READS.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = spark.read.parquet(path)
+        _READS[key] = df
+    return df
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
