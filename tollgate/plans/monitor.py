@@ -696,3 +696,29 @@ def compact_counts(spark: SparkSession, base: str, now: datetime = NOW) -> DataF
         compact_count(F.col("rows_processed")).alias("label"),
         short_age(seconds_between(_ts(now), F.col("started_at"))).alias("age"),
     )
+
+
+def filter_logs(
+    log: DataFrame,
+    source_id: int | None = None,
+    table_name: str | None = None,
+    status: str | None = None,
+    reason: str | None = None,
+    older_than_hours: float | None = None,
+    now: datetime = NOW,
+    status_column: str = "status",
+    time_column: str = "created_at",
+) -> DataFrame:
+    """A control log narrowed by any of: source, table, status, reason, minimum age (ANDed)."""
+    out = log
+    if source_id is not None:
+        out = out.filter(F.col("source_id") == source_id)
+    if table_name is not None:
+        out = out.filter(F.col("table_name") == table_name)
+    if status is not None:
+        out = out.filter(F.col(status_column) == status)
+    if reason is not None:
+        out = out.filter(F.col("reason") == reason)
+    if older_than_hours is not None:
+        out = out.filter(F.col(time_column) < _ts(now) - F.make_dt_interval(secs=F.lit(older_than_hours * 3600)))
+    return out

@@ -317,3 +317,33 @@ def partition_sizes(spark: SparkSession, base: str) -> DataFrame:
     )
     # one row per partition: the count over the grouped result is small
     return g.withColumn("partitions", F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint"))
+
+
+class SchemaMismatch(ValueError):
+    """A production table's columns or types differ from its registered definition."""
+
+
+def check_schema(df: DataFrame, expected: list[tuple[str, str]]) -> None:
+    """Refuse to run when a table's (name, type) list differs from the one derived from the registry."""
+    actual = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    if actual != list(expected):
+        missing = [c for c in expected if c not in actual]
+        extra = [c for c in actual if c not in expected]
+        raise SchemaMismatch(f"schema differs from the registry: missing {missing}, unexpected {extra}")
+
+
+def recent_drift(spark: SparkSession, base: str, now_date=None, days: int = 7, n: int = 5) -> DataFrame:
+    """The latest registry column changes of the last ``days`` days, newest first (a top-k report)."""
+    import datetime as _dt
+
+    today = now_date or _dt.date(2026, 1, 1)
+    changes = schema_changes(table(spark, base, "column_registry"))
+    recent = changes.filter(F.col("changed_on") >= F.date_sub(F.lit(today), days))
+    return recent.orderBy(F.desc("changed_on"), "source_id", "table_name", "column_order").limit(n)
+
+
+def partition_bytes(spark: SparkSession, path: str, column: str = "load_date") -> DataFrame:
+    """Files and bytes per partition of a partitioned Parquet table, from the files' own metadata."""
+    df = spark.read.parquet(path).select(column, "_metadata.file_path", "_metadata.file_size")
+    files = df.dropDuplicates(["file_path"])
+    return files.groupBy(column).agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
