@@ -81,11 +81,18 @@ def route_settled(
     Winners are found by a grouped max, combined map-side, so a key holding a large share of the
     rows never lands whole in one task; the result is joined back on the unique ``row_id``.
     Only rows matching ``eligible`` take part; the others keep a NULL route for the caller to set.
+    Eligibility is folded into the aggregate (``max`` skips NULLs) rather than a filter, so the
+    predicate is evaluated once per row where the rows already are, not pushed below an exchange
+    and evaluated again on its other side.
     """
     ordering = F.struct(*[F.col(c) for c in order], F.col(row_id))
-    candidates = good if eligible is None else good.filter(eligible)
-    winners = candidates.groupBy(*keys).agg(F.max(ordering).alias("_w")).select(
-        *keys, F.col(f"_w.{row_id}").alias("_win")
+    if eligible is not None:
+        ordering = F.when(eligible, ordering)
+    winners = (
+        good.groupBy(*keys)
+        .agg(F.max(ordering).alias("_w"))
+        .filter(F.col("_w").isNotNull())
+        .select(*keys, F.col(f"_w.{row_id}").alias("_win"))
     )
     winners = winners.join(production_keys(production, keys), on=list(keys), how="left")
     open_day = F.col(day_column) == F.lit(today)
