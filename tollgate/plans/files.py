@@ -115,16 +115,37 @@ def infer_types(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+_SPECS: dict[tuple, list[TableSpec]] = {}
+
+
 def table_specs(spark: SparkSession, base: str, table_name: str) -> list[TableSpec]:
-    return load_specs(table(spark, base, "table_registry"), table(spark, base, "column_registry"), table_name)
+    """Registered definitions of one table, read from the registry once per set of registry reads."""
+    tables, columns = table(spark, base, "table_registry"), table(spark, base, "column_registry")
+    key = (id(tables), id(columns), table_name)
+    if key not in _SPECS:
+        _SPECS[key] = load_specs(tables, columns, table_name)
+    return _SPECS[key]
+
+
+_CHECKS: dict[tuple, tuple[DataFrame, DataFrame, DataFrame]] = {}
 
 
 def table_checks(spark: SparkSession, base: str, table_name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Landed files of one table, their lines, and the header check of its delimited files."""
+    """Landed files of one table, their lines, and the header check of its delimited files.
+
+    Built once per set of input reads, so a job that needs the check in several branches (the
+    verdict per file and the rows of the passing files) plans one header check, not two.
+    """
     lf, fl = _inputs(spark, base)
-    lf = lf.filter(F.col("table_name") == table_name)
-    fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
-    return lf, fl, landed.check_headers(lf, fl, table(spark, base, "column_registry"))
+    registry = table(spark, base, "column_registry")
+    key = (id(lf), id(fl), id(registry), table_name)
+    hit = _CHECKS.get(key)
+    if hit is None or hit[0].sparkSession is not spark:
+        lf = lf.filter(F.col("table_name") == table_name)
+        fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
+        hit = (lf, fl, landed.check_headers(lf, fl, registry))
+        _CHECKS[key] = hit
+    return hit
 
 
 def staged_rows(spark: SparkSession, base: str, table_name: str, spec: TableSpec | None = None) -> tuple[TableSpec, DataFrame]:

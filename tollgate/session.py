@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC for all date/hour arithmetic, adaptive execution for runtime
 # re-planning (broadcast of small sides by measured size, skew splits, partition coalescing).
@@ -77,3 +78,23 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+# Rows up to which a per-file or per-table fact table is broadcast to every task. Such rows are a
+# few hundred bytes (a file id, a delimiter, a header of column names), so the bound keeps the
+# broadcast in the tens of megabytes.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_bounded(facts: DataFrame, bound: DataFrame) -> DataFrame:
+    """``facts`` marked for broadcast when ``bound`` holds at most ``BROADCAST_MAX_ROWS`` rows.
+
+    ``bound`` is a table whose row count is an upper bound of ``facts``'s (for per-file facts, the
+    file-control rows they come from); it is counted up to the limit only. Above the limit the
+    join is left to a shuffle, where adaptive execution splits a file that holds many rows.
+    Without the mark, the adaptive planner may broadcast the large side of a join whose sides are
+    both small at run time, and the per-row work after the join then runs in as few tasks as the
+    small side has partitions.
+    """
+    n = bound.limit(BROADCAST_MAX_ROWS + 1).count()
+    return F.broadcast(facts) if n <= BROADCAST_MAX_ROWS else facts

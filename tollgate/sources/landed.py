@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.session import spread
+from tollgate.session import broadcast_bounded, spread
 
 # Characters of the file head used to decide the delimiter.
 SNIFF_CHARS = 65_536
@@ -188,7 +188,9 @@ def data_rows(landed_files: DataFrame, file_lines: DataFrame, heads: DataFrame |
     h = heads if heads is not None else headers(landed_files, file_lines)
     carry = [c for c in h.columns if c not in ("file_id", "delimiter", "header")]
     lines = spread(file_lines.filter((F.col("line_no") > 1) & (F.col("line") != "")))
-    j = lines.join(h, "file_id")
+    # one header row per delimited file: broadcast while the file count bounds it, so the lines
+    # stay where they are and are parsed in as many tasks as they arrive in
+    j = lines.join(broadcast_bounded(h, delimited_files(landed_files).select("file_id")), "file_id")
     fields = split_fields(F.col("line"), F.col("delimiter"))
     return j.select(
         "file_id", "line_no", "line", "delimiter", F.size("header").alias("width"), fields.alias("fields"), *carry
