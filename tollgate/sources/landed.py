@@ -60,16 +60,21 @@ def _regex_quote(d: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """Fields of a delimited line: split on delimiters outside double quotes, quotes removed."""
+    """Fields of a delimited line: split on delimiters outside double quotes, quotes removed.
+
+    A line without any double quote (most lines) is split on the plain delimiter; only a line
+    holding a quote takes the quote-aware pattern, whose look-ahead rescans the rest of the line
+    at every delimiter.
+    """
     pattern = F.concat(_regex_quote(delimiter), F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)'))
-    raw = F.split(line, pattern, -1)
-    return F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(line, pattern, -1),
         lambda f: F.when(
-            f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2),
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, _regex_quote(delimiter), -1))
 
 
 def count_outside_quotes(line: Column, ch: Column) -> Column:
