@@ -315,3 +315,198 @@ SELECT file_id, file_path, processed_timestamp,
 FROM landed_files
 WHERE processing_status = 'LOADED' AND processed_timestamp < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY
 """
+
+RECENT_RUNS_SQL = f"""
+WITH last AS (SELECT run_id, max(id) AS last_id FROM run_log GROUP BY run_id),
+     rr AS ({RUN_ROLLUP_SQL})
+SELECT (row_number() OVER (ORDER BY last.last_id DESC))::INTEGER AS rank, run_id, last.last_id, rr.status,
+       rr.rows_to_production
+FROM last JOIN rr USING (run_id)
+QUALIFY rank <= 50
+"""
+
+STALE_RUN_RECONCILE_SQL = """
+SELECT id, run_id, 'failed' AS status, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS ended_at,
+       CASE WHEN error_message IS NULL THEN '[reconciled: process exited mid-run]'
+            ELSE error_message || ' [reconciled: process exited mid-run]' END AS error_message
+FROM run_log
+WHERE status = 'running' AND started_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 15 SECOND
+"""
+
+HEALTH_SUMMARY_SQL = """
+SELECT source_id, table_name,
+       max(status) FILTER (WHERE stage = 'EXTRACT') AS extract_status,
+       max(status) FILTER (WHERE stage = 'STAGING') AS staging_status,
+       max(status) FILTER (WHERE stage = 'PRODUCTION') AS production_status,
+       max(status) FILTER (WHERE stage = 'BUSINESS') AS business_status,
+       max(ended_at) AS last_run_end,
+       sum(rows_to_production)::BIGINT AS rows_to_production, sum(rows_to_waiting)::BIGINT AS rows_to_waiting,
+       sum(rows_quarantined)::BIGINT AS total_quarantined
+FROM run_log
+WHERE CAST(started_at AT TIME ZONE 'UTC' AS DATE) = DATE '2025-12-31'
+GROUP BY source_id, table_name
+"""
+
+LOG_PAGE_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY created_at, wbatch_id) AS position, count(*) OVER () AS total
+           FROM wbatch_log WHERE status = 'pending'),
+     pg AS (SELECT greatest(ceil(count(*) / 50.0), 1)::BIGINT AS pages FROM wbatch_log WHERE status = 'pending'),
+     cl AS (SELECT least(greatest(3, 1), pages) AS page, pages FROM pg)
+SELECT position::BIGINT AS position, wbatch_id, table_name, existence_value, row_count::BIGINT AS row_count,
+       created_at, total::BIGINT AS total, pages
+FROM p, cl WHERE position BETWEEN (page - 1) * 50 + 1 AND page * 50
+"""
+
+REMOTE_COLUMN_TOKENS_SQL = """
+WITH t AS (
+  SELECT schema_name, table_name, column_name, ordinal, data_type,
+         CASE lower(data_type)
+              WHEN 'smallint' THEN 'int' WHEN 'integer' THEN 'int' WHEN 'bigint' THEN 'bigint'
+              WHEN 'numeric' THEN 'numeric' WHEN 'decimal' THEN 'numeric' WHEN 'real' THEN 'numeric'
+              WHEN 'double precision' THEN 'numeric' WHEN 'boolean' THEN 'boolean' WHEN 'date' THEN 'date'
+              WHEN 'timestamp with time zone' THEN 'timestamptz' WHEN 'timestamp without time zone' THEN 'timestamptz'
+              ELSE 'text' END AS token
+  FROM remote_columns WHERE column_name IS NOT NULL)
+SELECT *, token IN ('date', 'timestamptz') AS is_date FROM t
+"""
+
+FK_EDGES_SQL = """
+SELECT schema_name, fk_name, table_name AS child, min(ref_table) AS parent,
+       list(column_name ORDER BY ordinal) AS from_cols, list(ref_column ORDER BY ordinal) AS to_cols
+FROM remote_columns
+WHERE fk_name IS NOT NULL AND ref_schema = schema_name AND ref_table <> table_name
+GROUP BY schema_name, table_name, fk_name
+"""
+
+FK_DEGREE_HUBS_SQL = f"""
+WITH e AS ({FK_EDGES_SQL}),
+     n AS (SELECT DISTINCT schema_name, table_name FROM remote_columns
+           WHERE table_name IS NOT NULL
+             AND NOT (schema_name LIKE 'pg\\_%' ESCAPE '\\' OR schema_name = 'information_schema')),
+     ends AS (SELECT schema_name, child AS node FROM e UNION ALL SELECT schema_name, parent FROM e),
+     deg AS (SELECT schema_name, node, count(*) AS degree FROM ends GROUP BY 1, 2),
+     outs AS (SELECT schema_name, child AS node, list_sort(list(DISTINCT parent)) AS out_tables FROM e GROUP BY 1, 2),
+     ins AS (SELECT schema_name, parent AS node, list_sort(list(DISTINCT child)) AS in_tables FROM e GROUP BY 1, 2),
+     j AS (SELECT n.schema_name, n.table_name, coalesce(deg.degree, 0)::INTEGER AS degree,
+                  coalesce(outs.out_tables, []::VARCHAR[]) AS out_tables, coalesce(ins.in_tables, []::VARCHAR[]) AS in_tables
+           FROM n LEFT JOIN deg ON deg.schema_name = n.schema_name AND deg.node = n.table_name
+                  LEFT JOIN outs ON outs.schema_name = n.schema_name AND outs.node = n.table_name
+                  LEFT JOIN ins ON ins.schema_name = n.schema_name AND ins.node = n.table_name),
+     top AS (SELECT schema_name, greatest(6, round(0.6 * max(degree))) AS cut FROM j GROUP BY 1)
+SELECT j.*, j.degree >= top.cut AND j.degree > 1 AS hub FROM j JOIN top USING (schema_name)
+"""
+
+SLUG_NAMES_SQL = """
+WITH t AS (SELECT DISTINCT table_name FROM remote_columns WHERE table_name IS NOT NULL),
+     s AS (SELECT table_name, trim(regexp_replace(lower(trim(table_name)), '[^a-z0-9]+', '_', 'g'), '_') AS s0 FROM t),
+     g AS (SELECT table_name,
+                  CASE WHEN s0 = '' THEN NULL WHEN regexp_matches(s0, '^[0-9]') THEN '_' || s0 ELSE s0 END AS slug FROM s)
+SELECT table_name, slug, 'staging.' || slug AS staging_name, 'production.' || slug AS production_name FROM g
+"""
+
+COMPACT_COUNTS_SQL = """
+WITH r AS (
+  SELECT id, rows_processed AS x, abs(rows_processed) AS a,
+         CASE WHEN started_at IS NOT NULL
+              THEN greatest(floor(epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - started_at)), 0)::BIGINT END AS s
+  FROM run_log WHERE rows_processed IS NOT NULL),
+u AS (
+  SELECT *, CASE WHEN a >= 1e12 THEN 1e12 WHEN a >= 1e9 THEN 1e9 WHEN a >= 1e6 THEN 1e6 ELSE 1e3 END AS unit,
+            CASE WHEN a >= 1e12 THEN 'T' WHEN a >= 1e9 THEN 'B' WHEN a >= 1e6 THEN 'M' ELSE 'k' END AS suffix,
+            CASE WHEN a >= 1e12 THEN NULL WHEN a >= 1e9 THEN 'T' WHEN a >= 1e6 THEN 'B' ELSE 'M' END AS up
+  FROM r),
+f AS (
+  SELECT *, rtrim(rtrim(printf('%.2f', a / unit), '0'), '.') AS v FROM u)
+SELECT id,
+       CASE WHEN a < 1000 THEN x::VARCHAR
+            ELSE (CASE WHEN x < 0 THEN '-' ELSE '' END)
+                 || CASE WHEN v = '1000' AND up IS NOT NULL THEN '1' || up ELSE v || suffix END END AS label,
+       CASE WHEN s IS NULL THEN '—'
+            WHEN s < 3600 THEN (s // 60)::VARCHAR || 'm'
+            WHEN s < 86400 THEN (s // 3600)::VARCHAR || 'h ' || ((s % 3600) // 60)::VARCHAR || 'm'
+            ELSE (s // 86400)::VARCHAR || 'd ' || ((s % 86400) // 3600)::VARCHAR || 'h' END AS age
+FROM f
+"""
+
+
+DECK_HEALTH_SQL = f"""
+WITH ls AS ({LATEST_STAGE_STATE_SQL}), lo AS ({LAST_SUCCESS_SQL}), bl AS ({BACKLOG_BY_TABLE_SQL}),
+     d AS (SELECT t.source_id, t.table_name, t.load_type,
+                  coalesce(ls.extract_dot, 'idle') AS extract, coalesce(ls.production_dot, 'idle') AS production,
+                  lo.last_ok, coalesce(bl.qtn_rows, 0)::BIGINT AS qtn_rows, coalesce(bl.wait_rows, 0)::BIGINT AS wait_rows
+           FROM table_registry t
+           LEFT JOIN ls ON ls.source_id = t.source_id AND ls.table_name = t.table_name
+           LEFT JOIN lo ON lo.source_id = t.source_id AND lo.table_name = t.table_name
+           LEFT JOIN bl ON bl.source_id = t.source_id AND bl.table_name = t.table_name)
+SELECT source_id, table_name, load_type, extract,
+       CASE WHEN extract IN ('ok', 'run', 'crit') THEN extract ELSE 'idle' END AS staging,
+       production, last_ok, qtn_rows, wait_rows,
+       CASE WHEN 'crit' IN (extract, production) THEN 'fail' WHEN 'run' IN (extract, production) THEN 'run' ELSE '' END
+         AS row_state
+FROM d
+"""
+
+LINEAGE_STATE_SQL = f"""
+WITH rr AS ({RUN_ROLLUP_SQL}),
+     newest AS (SELECT source_id, table_name, arg_max(run_id, id) AS run_id FROM run_log
+                WHERE source_id IS NOT NULL GROUP BY 1, 2),
+     n AS (SELECT newest.source_id, newest.table_name, rr.extract_state, rr.transform_state, rr.rows_to_waiting,
+                  rr.rows_quarantined
+           FROM newest JOIN rr ON rr.run_id = newest.run_id),
+     w AS (SELECT DISTINCT source_id, table_name FROM wbatch_log WHERE status = 'pending' AND row_count > 0),
+     q AS (SELECT DISTINCT source_id, table_name FROM qbatch_log WHERE resolution_status = 'open' AND row_count > 0)
+SELECT n.source_id, n.table_name, 'done' AS source,
+       CASE extract_state WHEN 'success' THEN 'done' ELSE extract_state END AS extract,
+       CASE extract_state WHEN 'success' THEN 'done' WHEN 'running' THEN 'running' END AS staging,
+       CASE transform_state WHEN 'success' THEN 'done' ELSE transform_state END AS transform,
+       CASE transform_state WHEN 'success' THEN 'done' WHEN 'running' THEN 'running' END AS production,
+       CASE WHEN w.source_id IS NOT NULL OR coalesce(n.rows_to_waiting, 0) > 0 THEN 'done' END AS waiting,
+       CASE WHEN q.source_id IS NOT NULL OR coalesce(n.rows_quarantined, 0) > 0 THEN 'done' END AS quarantine
+FROM n
+LEFT JOIN w ON w.source_id = n.source_id AND w.table_name = n.table_name
+LEFT JOIN q ON q.source_id = n.source_id AND q.table_name = n.table_name
+"""
+
+QUALITY_SCORECARD_SQL = """
+WITH p AS (SELECT source_id, sum(rows_processed) AS processed,
+                  sum(coalesce(rows_to_production, 0) + coalesce(rows_to_waiting, 0)) AS passed
+           FROM run_log WHERE stage = 'PRODUCTION' AND status = 'success' AND source_id IS NOT NULL GROUP BY 1),
+     o AS (SELECT source_id, sum(row_count) AS open_rows, min(created_at) AS oldest FROM qbatch_log
+           WHERE resolution_status = 'open' GROUP BY 1),
+     c AS (SELECT source_id, substr(reason, strpos(reason, ':') + 1) AS col, sum(row_count) AS n FROM qbatch_log
+           WHERE strpos(reason, ':') > 0 GROUP BY 1, 2),
+     t AS (SELECT source_id, list(col ORDER BY n DESC, col)[1] AS top_column FROM c GROUP BY 1),
+     ids AS (SELECT source_id FROM p UNION SELECT source_id FROM qbatch_log)
+SELECT ids.source_id, p.processed::BIGINT AS processed,
+       CASE WHEN p.processed <> 0 THEN round(p.passed * 100.0 / p.processed, 2)::DOUBLE END AS pass_pct,
+       o.open_rows::BIGINT AS open_rows,
+       (epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - o.oldest) / 3600.0)::DECIMAL(12,2) AS oldest_open_hours,
+       t.top_column
+FROM ids LEFT JOIN p USING (source_id) LEFT JOIN o USING (source_id) LEFT JOIN t USING (source_id)
+"""
+
+ALERT_RULES_SQL = f"""
+WITH ls AS ({LATEST_STAGE_STATE_SQL}), lo AS ({LAST_SUCCESS_SQL}),
+     qr AS (SELECT * FROM ({QUARANTINE_RATE_DAILY_SQL}) WHERE run_date = DATE '2025-12-31'),
+     wb AS (SELECT source_id, table_name, count(*) AS n FROM wbatch_log WHERE status = 'pending' GROUP BY 1, 2),
+     t AS (SELECT r.source_id, r.table_name, r.max_delay_minutes,
+                  CASE WHEN 'crit' IN (ls.extract_dot, ls.production_dot) THEN 1 ELSE 0 END AS failure,
+                  lo.last_ok, qr.rate_pct, coalesce(wb.n, 0) AS waiting
+           FROM table_registry r
+           LEFT JOIN ls ON ls.source_id = r.source_id AND ls.table_name = r.table_name
+           LEFT JOIN lo ON lo.source_id = r.source_id AND lo.table_name = r.table_name
+           LEFT JOIN qr ON qr.source_id = r.source_id AND qr.table_name = r.table_name
+           LEFT JOIN wb ON wb.source_id = r.source_id AND wb.table_name = r.table_name),
+     a AS (
+       SELECT source_id, table_name, 'FAILURE' AS alert_type, failure::DOUBLE AS value, 0.0 AS threshold, failure > 0 AS breach FROM t
+       UNION ALL
+       SELECT source_id, table_name, 'SLA_BREACH',
+              floor(epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - last_ok) / 60)::DOUBLE, max_delay_minutes::DOUBLE,
+              last_ok IS NULL OR floor(epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - last_ok) / 60) > max_delay_minutes
+       FROM t WHERE max_delay_minutes IS NOT NULL
+       UNION ALL
+       SELECT source_id, table_name, 'QUARANTINE_SPIKE', rate_pct, 5.0, rate_pct > 5 FROM t WHERE rate_pct IS NOT NULL
+       UNION ALL
+       SELECT source_id, table_name, 'WAITING_BACKLOG', waiting::DOUBLE, 20.0, waiting > 20 FROM t)
+SELECT source_id, table_name, alert_type, value, threshold FROM a WHERE breach
+"""
