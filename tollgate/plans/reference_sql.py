@@ -510,3 +510,109 @@ WITH ls AS ({LATEST_STAGE_STATE_SQL}), lo AS ({LAST_SUCCESS_SQL}),
        SELECT source_id, table_name, 'WAITING_BACKLOG', waiting::DOUBLE, 20.0, waiting > 20 FROM t)
 SELECT source_id, table_name, alert_type, value, threshold FROM a WHERE breach
 """
+
+SCHEMA_HISTORY_SQL = """
+WITH c AS (SELECT source_id, table_name, schema_version, column_name, target_data_type, column_order FROM column_registry),
+     vs AS (SELECT source_id, table_name, schema_version AS v, min(effective_from) AS eff FROM column_registry GROUP BY 1, 2, 3),
+     p AS (SELECT *, lag(v) OVER (PARTITION BY source_id, table_name ORDER BY v) AS pv FROM vs),
+     pairs AS (SELECT * FROM p WHERE pv IS NOT NULL),
+     added AS (
+       SELECT p.source_id, p.table_name, p.v, p.eff, n.column_name, n.column_order FROM pairs p
+       JOIN c n ON n.source_id = p.source_id AND n.table_name = p.table_name AND n.schema_version = p.v
+       WHERE NOT EXISTS (SELECT 1 FROM c o WHERE o.source_id = p.source_id AND o.table_name = p.table_name
+                           AND o.schema_version = p.pv AND o.column_name = n.column_name)),
+     removed AS (
+       SELECT p.source_id, p.table_name, p.v, p.eff, o.column_name, o.column_order FROM pairs p
+       JOIN c o ON o.source_id = p.source_id AND o.table_name = p.table_name AND o.schema_version = p.pv
+       WHERE NOT EXISTS (SELECT 1 FROM c n WHERE n.source_id = p.source_id AND n.table_name = p.table_name
+                           AND n.schema_version = p.v AND n.column_name = o.column_name)),
+     renamed AS (
+       SELECT a.source_id, a.table_name, a.v, a.eff, a.column_order, r.column_name AS old_name, a.column_name AS new_name
+       FROM added a JOIN removed r ON r.source_id = a.source_id AND r.table_name = a.table_name AND r.v = a.v
+                                   AND r.column_order = a.column_order),
+     retyped AS (
+       SELECT p.source_id, p.table_name, p.v, p.eff, n.column_order, o.target_data_type AS old_t, n.target_data_type AS new_t
+       FROM pairs p
+       JOIN c n ON n.source_id = p.source_id AND n.table_name = p.table_name AND n.schema_version = p.v
+       JOIN c o ON o.source_id = p.source_id AND o.table_name = p.table_name AND o.schema_version = p.pv
+                 AND o.column_name = n.column_name
+       WHERE n.target_data_type IS DISTINCT FROM o.target_data_type)
+SELECT source_id, table_name, v::INTEGER AS schema_version, 'RENAME' AS change_type, column_order, old_name AS old_value,
+       new_name AS new_value, eff AS changed_on FROM renamed
+UNION ALL
+SELECT source_id, table_name, v::INTEGER, 'ADD', column_order, NULL, column_name, eff FROM added a
+WHERE NOT EXISTS (SELECT 1 FROM renamed r WHERE r.source_id = a.source_id AND r.table_name = a.table_name AND r.v = a.v
+                    AND r.column_order = a.column_order)
+UNION ALL
+SELECT source_id, table_name, v::INTEGER, 'REMOVE', column_order, column_name, NULL, eff FROM removed d
+WHERE NOT EXISTS (SELECT 1 FROM renamed r WHERE r.source_id = d.source_id AND r.table_name = d.table_name AND r.v = d.v
+                    AND r.column_order = d.column_order)
+UNION ALL
+SELECT source_id, table_name, v::INTEGER, 'TYPE_CHANGE', column_order, old_t, new_t, eff FROM retyped
+"""
+
+DEREGISTER_PLAN_SQL = """
+WITH p AS (SELECT source_id, table_name FROM table_registry WHERE source_slug IN ('crm_legacy', 'ledger_drop')),
+     n AS (SELECT 'landed_files' AS target, source_id, table_name, count(*) AS n FROM landed_files GROUP BY 2, 3
+           UNION ALL SELECT 'qbatch_log', source_id, table_name, count(*) FROM qbatch_log GROUP BY 2, 3
+           UNION ALL SELECT 'wbatch_log', source_id, table_name, count(*) FROM wbatch_log GROUP BY 2, 3
+           UNION ALL SELECT 'table_registry', source_id, table_name, count(*) FROM table_registry GROUP BY 2, 3),
+     t AS (SELECT * FROM (VALUES ('staging', TRUE), ('production', TRUE), ('quarantine', TRUE), ('waiting', TRUE),
+                                 ('landed_files', FALSE), ('qbatch_log', FALSE), ('wbatch_log', FALSE),
+                                 ('table_registry', FALSE)) v(target, layer))
+SELECT p.source_id, p.table_name, t.target,
+       CASE WHEN t.layer THEN NULL ELSE coalesce(n.n, 0) END::BIGINT AS rows
+FROM p CROSS JOIN t
+LEFT JOIN n ON n.target = t.target AND n.source_id = p.source_id AND n.table_name = p.table_name
+"""
+
+DECK_KPIS_SQL = f"""
+WITH dh AS ({DECK_HEALTH_SQL}),
+     k AS (SELECT count(*) AS total, count(*) FILTER (WHERE row_state = 'run') AS running,
+                  count(*) FILTER (WHERE row_state = 'fail') AS failed FROM dh),
+     a AS (SELECT count(*) AS active FROM table_registry WHERE status = 'ACTIVE'),
+     w AS (SELECT count(*) AS pending, min(created_at) AS oldest FROM wbatch_log WHERE status = 'pending'),
+     s AS (SELECT pending, floor(epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - oldest))::BIGINT AS sec FROM w)
+SELECT total, active, running, failed, greatest(total - running - failed, 0) AS idle, pending AS pending_batches,
+       CASE WHEN sec IS NULL THEN '—'
+            WHEN sec < 3600 THEN (sec // 60)::VARCHAR || 'm'
+            WHEN sec < 86400 THEN (sec // 3600)::VARCHAR || 'h ' || ((sec % 3600) // 60)::VARCHAR || 'm'
+            ELSE (sec // 86400)::VARCHAR || 'd ' || ((sec % 86400) // 3600)::VARCHAR || 'h' END AS oldest_wait_age
+FROM k, a, s
+"""
+
+ALERT_FEED_SQL = f"""
+WITH dh AS ({DECK_HEALTH_SQL}), ls AS ({LATEST_STAGE_STATE_SQL}),
+     crit AS (SELECT 'crit' AS kind, 'Run failed — ' || dh.source_id || ' / ' || dh.table_name AS title,
+                     coalesce(ls.error_message, 'no error message') || ' · no auto-retry — DE action required' AS meta
+              FROM dh LEFT JOIN ls ON ls.source_id = dh.source_id AND ls.table_name = dh.table_name
+              WHERE dh.row_state = 'fail'),
+     q AS (SELECT source_id, table_name, sum(row_count) AS r, count(*) AS b FROM qbatch_log
+           WHERE resolution_status = 'open' GROUP BY 1, 2),
+     warn AS (SELECT 'warn' AS kind, 'Quarantine open — ' || source_id || ' / ' || table_name AS title,
+                     r || ' row(s) held · ' || b || ' batch(es)' AS meta FROM q),
+     w AS (SELECT source_id, table_name, count(*) AS n, min(created_at) AS o FROM wbatch_log
+           WHERE status = 'pending' GROUP BY 1, 2),
+     stale AS (SELECT sum(n)::BIGINT AS n, floor(epoch(TIMESTAMPTZ '2026-01-01 00:00:00+00' - min(o)))::BIGINT AS sec
+               FROM w WHERE o < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 24 HOUR),
+     info AS (SELECT 'info' AS kind, 'Waiting backlog — ' || n || ' batch(es) pending > 24h' AS title,
+                     'oldest ' || CASE WHEN sec < 3600 THEN (sec // 60)::VARCHAR || 'm'
+                                       WHEN sec < 86400 THEN (sec // 3600)::VARCHAR || 'h ' || ((sec % 3600) // 60)::VARCHAR || 'm'
+                                       ELSE (sec // 86400)::VARCHAR || 'd ' || ((sec % 86400) // 3600)::VARCHAR || 'h' END
+                     || ' ago' AS meta
+              FROM stale WHERE n IS NOT NULL),
+     items AS (SELECT * FROM crit UNION ALL SELECT * FROM warn UNION ALL SELECT * FROM info)
+SELECT * FROM items
+UNION ALL
+SELECT 'info', 'All clear', 'no failures · no open quarantine · no stale waiting batches'
+WHERE NOT EXISTS (SELECT 1 FROM items)
+"""
+
+LEDGER_CURSOR_PULL_SQL = """
+WITH r AS (SELECT * FROM ledger_prod WHERE load_timestamp > TIMESTAMPTZ '2025-12-20 00:00:00+00')
+SELECT coalesce(entry_id::VARCHAR, '') AS entry_id, coalesce(account_ref, '') AS account_ref,
+       coalesce(amount::VARCHAR, '') AS amount, coalesce(strftime(entry_date, '%Y-%m-%d'), '') AS entry_date,
+       coalesce(status, '') AS status, coalesce(qty::VARCHAR, '') AS qty, coalesce(rate::VARCHAR, '') AS rate,
+       load_timestamp, max(load_timestamp) OVER () AS new_mark
+FROM r
+"""
