@@ -616,3 +616,13 @@ SELECT coalesce(entry_id::VARCHAR, '') AS entry_id, coalesce(account_ref, '') AS
        load_timestamp, max(load_timestamp) OVER () AS new_mark
 FROM r
 """
+
+RETYPE_APPLY_SQL = """
+SELECT entry_id, account_ref, amount, entry_date, qty::BIGINT AS qty, rate, load_date, restated FROM ledger_prod
+"""
+
+READ_ONLY_QUERY_SQL = """
+WITH r AS (SELECT table_name, status, count(*) AS batches FROM wbatch_log GROUP BY table_name, status)
+SELECT table_name, status, batches, (SELECT count(*) FROM r) > 1000 AS truncated
+FROM r ORDER BY batches DESC, table_name, status LIMIT 1000
+"""
