@@ -113,3 +113,24 @@ def test_submission_routing_matches_sequential_replay(spark):
                     want[r[0]] = "waiting"
             stored.add(key)
     assert got == want
+
+
+def test_packed_order_equals_struct_order(spark):
+    import random
+
+    from tollgate.operators.route import pack_instant_id, unpack_id
+
+    rnd = random.Random(7)
+    instants = [None, dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1, 1, 1), dt.datetime(9999, 12, 31, 23, 59, 59),
+                dt.datetime(2025, 12, 31, 10), dt.datetime(2025, 12, 31, 10, 0, 0, 1)]
+    ids = [-(2**63), -1, 0, 1, 2**63 - 1, 42]
+    rows = [(rnd.randrange(5), rnd.choice(instants), i) for i in ids for _ in range(3)]
+    rows = list({(g, i): (g, t, i) for g, t, i in rows}.values())  # ids unique within a group
+    df = spark.createDataFrame(rows, "g int, t timestamp, id bigint")
+    by_struct = {r.g: r.w.id for r in df.groupBy("g").agg(F.max(F.struct("t", "id")).alias("w")).collect()}
+    packed = df.groupBy("g").agg(F.max(pack_instant_id(F.col("t"), F.col("id"))).alias("w"))
+    by_pack = {r.g: r.id for r in packed.select("g", unpack_id(F.col("w")).alias("id")).collect()}
+    assert by_pack == by_struct
+    assert sorted(r.id for r in df.select(unpack_id(pack_instant_id(F.col("t"), F.col("id"))).alias("id")).collect()) == sorted(
+        r[2] for r in rows
+    )

@@ -20,12 +20,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, TimestampNTZType, TimestampType
 
 HIT = "_hit"
 
 
+# An (instant, 64-bit id) pair packed into one exact decimal(38,0) that orders like the pair:
+# microseconds since the epoch times 10^20, plus the id shifted by 2^63 into [0, 1.85 × 10^19).
+# Spark's instants lie within ±2.6 × 10^17 microseconds, so every value fits in 38 digits; a NULL
+# instant takes a value below all of them, as NULL sorts first in a struct. A grouped maximum of a
+# decimal runs as a hash aggregate, a maximum of a struct only as a sort aggregate.
+ID_SHIFT = "9223372036854775808"
+ID_SPAN = "100000000000000000000"
+NULL_MICROS = "-999999999999999999"
+
+
+def _exact(digits: str) -> Column:
+    return F.expr(f"CAST({digits} AS DECIMAL(38,0))")
+
+
+def pack_instant_id(instant: Column, row_id: Column) -> Column:
+    """One decimal ordering like ``struct(instant, row_id)``; see ``unpack_id``."""
+    micros = F.coalesce(F.unix_micros(instant.cast("timestamp")).cast("decimal(38,0)"), _exact(NULL_MICROS))
+    return micros * _exact(ID_SPAN) + (row_id.cast("decimal(38,0)") + _exact(ID_SHIFT))
+
+
+def unpack_id(packed: Column) -> Column:
+    """The row id of a value made by ``pack_instant_id``."""
+    return (F.pmod(packed, _exact(ID_SPAN)) - _exact(ID_SHIFT)).cast("bigint")
+
+
 def production_keys(production: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct production keys with a hit flag (one row per key)."""
     return production.select(*keys).distinct().withColumn(HIT, F.lit(True))
@@ -85,15 +111,20 @@ def route_settled(
     predicate is evaluated once per row where the rows already are, not pushed below an exchange
     and evaluated again on its other side.
     """
-    ordering = F.struct(*[F.col(c) for c in order], F.col(row_id))
+    packable = (
+        len(order) == 1
+        and isinstance(good.schema[order[0]].dataType, (TimestampType, TimestampNTZType))
+        and isinstance(good.schema[row_id].dataType, (IntegerType, LongType))
+    )
+    if packable:
+        ordering = pack_instant_id(F.col(order[0]), F.col(row_id))
+    else:
+        ordering = F.struct(*[F.col(c) for c in order], F.col(row_id))
     if eligible is not None:
         ordering = F.when(eligible, ordering)
-    winners = (
-        good.groupBy(*keys)
-        .agg(F.max(ordering).alias("_w"))
-        .filter(F.col("_w").isNotNull())
-        .select(*keys, F.col(f"_w.{row_id}").alias("_win"))
-    )
+    winners = good.groupBy(*keys).agg(F.max(ordering).alias("_w")).filter(F.col("_w").isNotNull())
+    winner_id = unpack_id(F.col("_w")) if packable else F.col(f"_w.{row_id}")
+    winners = winners.select(*keys, winner_id.alias("_win"))
     winners = winners.join(production_keys(production, keys), on=list(keys), how="left")
     open_day = F.col(day_column) == F.lit(today)
     winners = winners.select(
