@@ -185,3 +185,17 @@ def test_onboard_layer_schemas_and_catalog(spark, folder):
     for (sid, tname, layer, i), (name, _) in sorted(want.items()):
         expect_tree.setdefault((sid, tname, layer), (f"{layer}.{tname}", []))[1].append(name)
     assert tree == expect_tree
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_layer_bytes_match_the_files(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = {}
+    for layer, name in registry.LAYER_TABLES:
+        path = os.path.join(base, f"{name}.parquet")
+        files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")] if os.path.isdir(path) else [path]
+        rows_ = [pq.ParquetFile(f).metadata.num_rows for f in files]
+        used = [(f, n) for f, n in zip(files, rows_) if n > 0]
+        want[(layer, name)] = (len(used), sum(os.path.getsize(f) for f, _ in used), sum(rows_))
+    got = {(r.layer, r.table_name): (r.files, r.bytes, r.rows) for r in registry.layer_bytes(spark, base).collect()}
+    assert got == want

@@ -8,6 +8,8 @@ those rows, so the reports scale with the number of registered tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -347,3 +349,43 @@ def partition_bytes(spark: SparkSession, path: str, column: str = "load_date") -
     df = spark.read.parquet(path).select(column, "_metadata.file_path", "_metadata.file_size")
     files = df.dropDuplicates(["file_path"])
     return files.groupBy(column).agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+
+
+# The input tables by the warehouse layer they stand for.
+LAYER_TABLES = (
+    ("intake", "inbox"),
+    ("landing", "landed_files"),
+    ("landing", "file_lines"),
+    ("production", "measure_prod"),
+    ("production", "ledger_prod"),
+    ("control", "table_registry"),
+    ("control", "column_registry"),
+    ("control", "run_log"),
+    ("control", "qbatch_log"),
+    ("control", "wbatch_log"),
+    ("control", "console_log"),
+)
+
+
+def file_sizes(df: DataFrame) -> DataFrame:
+    """One row per data file of a file-source table: path, bytes and rows, from the files' own
+    metadata (no data column is read; the per-file counts are combined before any shuffle)."""
+    meta = df.select("_metadata.file_path", "_metadata.file_size")
+    return meta.groupBy("file_path").agg(F.max("file_size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+
+
+def layer_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Files, bytes and rows of every intake, landing, production and control table."""
+    parts = [
+        file_sizes(table(spark, base, name)).select(F.lit(name).alias("table_name"), "bytes", "rows")
+        for _, name in LAYER_TABLES
+    ]
+    per_table = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
+    )
+    names = spark.createDataFrame(list(LAYER_TABLES), "layer string, table_name string")
+    return names.join(per_table, "table_name", "left").select(
+        "layer",
+        "table_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "bytes", "rows")],
+    )
