@@ -196,6 +196,7 @@ def typed_rows(spark: SparkSession, base: str, table_name: str, load_date: date
 
 
 def typed_ledger_rows(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -> DataFrame:
+    """Good ledger data rows projected to their registered types with production metadata."""
     _, rows = typed_rows(spark, base, "ledger_entries", load_date)
     return rows.select(
         "file_id", "line_no", "entry_id", "account_ref", "amount", "entry_date", "status", "qty", "rate", "load_date", "source_system", "restated"

@@ -140,6 +140,7 @@ def stage_state(run_log: DataFrame) -> DataFrame:
 
 
 def latest_stage_state(spark: SparkSession, base: str) -> DataFrame:
+    """Per pipeline, each stage of its most recent run folded to crit, run, ok, warn or idle."""
     return stage_state(table(spark, base, "run_log"))
 
 
@@ -155,6 +156,7 @@ def successes(run_log: DataFrame) -> DataFrame:
 
 
 def last_success(spark: SparkSession, base: str) -> DataFrame:
+    """Per pipeline, the end time of its latest successful run-log row."""
     return successes(table(spark, base, "run_log"))
 
 
@@ -268,6 +270,7 @@ def reconcile_stale(run_log: DataFrame, now: datetime = NOW, grace_seconds: int
 
 
 def stale_run_reconcile(spark: SparkSession, base: str, now: datetime = NOW) -> DataFrame:
+    """Run-log rows left running by a process that is gone, as the failed rows that replace them."""
     return reconcile_stale(table(spark, base, "run_log"), now)
 
 
@@ -336,6 +339,7 @@ def quarantine_rates(run_log: DataFrame) -> DataFrame:
 
 
 def quarantine_rate_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily quarantine rate per pipeline from its transform runs, flagging days above the pause line."""
     return quarantine_rates(table(spark, base, "run_log"))
 
 
@@ -421,6 +425,7 @@ def backlog(qbatch_log: DataFrame, wbatch_log: DataFrame) -> DataFrame:
 
 
 def backlog_by_table(spark: SparkSession, base: str) -> DataFrame:
+    """Per pipeline, open quarantine and pending waiting rows and batches, and the oldest pending batch."""
     return backlog(table(spark, base, "qbatch_log"), table(spark, base, "wbatch_log"))
 
 
@@ -499,6 +504,7 @@ def health_overlay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deck_health(spark: SparkSession, base: str) -> DataFrame:
+    """Every registered pipeline with its latest stage dots, last success and backlog rows."""
     return health_overlay(spark, base).drop("registry_status", "error_message")
 
 
