@@ -199,3 +199,29 @@ def test_layer_bytes_match_the_files(spark, folder):
         want[(layer, name)] = (len(used), sum(os.path.getsize(f) for f, _ in used), sum(rows_))
     got = {(r.layer, r.table_name): (r.files, r.bytes, r.rows) for r in registry.layer_bytes(spark, base).collect()}
     assert got == want
+
+
+def test_file_sizes_and_partition_bytes_on_a_partitioned_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    path = str(tmp_path / "prod")
+    # made-up production rows over three load dates, written as several files per partition
+    df = spark.range(0, 300).select(
+        F.col("id"), F.expr("date_add(DATE'2026-01-01', CAST(id % 3 AS INT))").alias("load_date")
+    )
+    df.repartition(2).write.partitionBy("load_date").parquet(path)
+    files = []
+    for root, _, names in os.walk(path):
+        for n in names:
+            if n.endswith(".parquet"):
+                f = os.path.join(root, n)
+                files.append((root.split("load_date=")[1], os.path.getsize(f), pq.ParquetFile(f).metadata.num_rows))
+    sizes = registry.file_sizes(spark.read.parquet(path)).collect()
+    assert sorted((r.bytes, r.rows) for r in sizes) == sorted((b, n) for _, b, n in files if n > 0)
+    want = {}
+    for day, b, n in files:
+        if n:
+            k, s = want.get(day, (0, 0))
+            want[day] = (k + 1, s + b)
+    got = {str(r.load_date): (r.files, r.bytes) for r in registry.partition_bytes(spark, path).collect()}
+    assert got == want
