@@ -115,19 +115,23 @@ def infer_types(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-_SPECS: dict[tuple, list[TableSpec]] = {}
+_SPECS: dict[tuple, tuple[tuple, list[TableSpec]]] = {}
 
 
 def table_specs(spark: SparkSession, base: str, table_name: str) -> list[TableSpec]:
     """Registered definitions of one table, read from the registry once per set of registry reads."""
-    tables, columns = table(spark, base, "table_registry"), table(spark, base, "column_registry")
-    key = (id(tables), id(columns), table_name)
-    if key not in _SPECS:
-        _SPECS[key] = load_specs(tables, columns, table_name)
-    return _SPECS[key]
+    reads = (table(spark, base, "table_registry"), table(spark, base, "column_registry"))
+    key = (*map(id, reads), table_name)
+    hit = _SPECS.get(key)
+    if hit is None or any(a is not b for a, b in zip(hit[0], reads)):
+        hit = (reads, load_specs(*reads, table_name))
+        _SPECS[key] = hit
+    return hit[1]
 
 
-_CHECKS: dict[tuple, tuple[DataFrame, DataFrame, DataFrame]] = {}
+# Memos keyed by the identity of the input reads; each entry keeps those reads alive, so an id
+# cannot be reused by another DataFrame while its entry exists.
+_CHECKS: dict[tuple, tuple[tuple, tuple[DataFrame, DataFrame, DataFrame]]] = {}
 
 
 def table_checks(spark: SparkSession, base: str, table_name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -138,14 +142,15 @@ def table_checks(spark: SparkSession, base: str, table_name: str) -> tuple[DataF
     """
     lf, fl = _inputs(spark, base)
     registry = table(spark, base, "column_registry")
-    key = (id(lf), id(fl), id(registry), table_name)
+    reads = (lf, fl, registry)
+    key = (*map(id, reads), table_name)
     hit = _CHECKS.get(key)
-    if hit is None or hit[0].sparkSession is not spark:
+    if hit is None or any(a is not b for a, b in zip(hit[0], reads)):
         lf = lf.filter(F.col("table_name") == table_name)
         fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
-        hit = (lf, fl, landed.check_headers(lf, fl, registry))
+        hit = (reads, (lf, fl, landed.check_headers(lf, fl, registry)))
         _CHECKS[key] = hit
-    return hit
+    return hit[1]
 
 
 def staged_rows(spark: SparkSession, base: str, table_name: str, spec: TableSpec | None = None) -> tuple[TableSpec, DataFrame]:
