@@ -1,7 +1,6 @@
 """Catalog graph and registry rules against plain-Python versions over whole tables."""
 
 import os
-import re
 
 import pyarrow.parquet as pq
 import pytest
