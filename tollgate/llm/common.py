@@ -1,10 +1,8 @@
-"""Helpers that the text operators share: word splitting, intermediate tables, column names."""
+"""Helpers that the text operators share: word splitting, input tables, column names."""
 
 from __future__ import annotations
 
 import re
-import tempfile
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +12,6 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
-#: Upper bound of rows that one Arrow batch of whole texts holds in the Python workers.
-TEXT_BATCH_CHARS = 4_000_000
-
 
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for a null."""
@@ -28,35 +23,6 @@ def documents(spark: SparkSession, base: str, name: str = "documents") -> DataFr
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def work_folder(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: ``spark.checkpoint.dir`` of the session.
-
-    Only a local session may go without the setting; it gets a new temporary folder.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
-        folder = tempfile.mkdtemp(prefix="tollgate-work-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as a table of the shared work folder and read back.
-
-    Cuts the lineage: a lost executor costs a reread, not a new computation. The table is removed
-    when the driver's JVM ends.
-    """
-    spark = df.sparkSession
-    path = f"{work_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    jvm = spark.sparkContext._jvm
-    made = jvm.org.apache.hadoop.fs.Path(path)
-    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(made)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """``df`` without the columns that results named ``names`` would clash with (in any case)."""
     taken = {n.lower() for n in names}

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import stored
+from tollgate.session import stored
 
 #: Vectors of a shard, on average; the number of shards follows the table.
 SHARD_ROWS = 8_000

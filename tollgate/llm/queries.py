@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import mixing, neighbours, pieces, quality, toxicity, url_filter
+from tollgate.llm import mixing, near_dedup, neighbours, pieces, quality, toxicity, url_filter
 from tollgate.llm.common import documents, word_count
 
 #: Entries of the URL filter: (verdict, host, path).
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors of every 50th vector."""
     vectors = documents(spark, base, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(documents(spark, base).select("doc_id", "text"), width=2)
