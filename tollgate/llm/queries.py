@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import mixing, near_dedup, neighbours, pieces, quality, toxicity, url_filter
+from tollgate.llm import line_dedup, mixing, near_dedup, neighbours, pieces, quality, toxicity, url_filter
 from tollgate.llm.common import documents, word_count
 
 #: Entries of the URL filter: (verdict, host, path).
@@ -78,3 +78,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(documents(spark, base).select("doc_id", "text"), width=2)
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Documents without the passages of lines that an earlier document or line already has."""
+    return line_dedup.remove_repeated_chunks(documents(spark, base).select("doc_id", "text"))
