@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import line_dedup, mixing, near_dedup, neighbours, pieces, quality, toxicity, url_filter
+from tollgate.llm import line_dedup, mixing, near_dedup, neighbours, pieces, quality, suffix_dedup, toxicity, url_filter
 from tollgate.llm.common import documents, word_count
 
 #: Entries of the URL filter: (verdict, host, path).
@@ -83,3 +83,15 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the passages of lines that an earlier document or line already has."""
     return line_dedup.remove_repeated_chunks(documents(spark, base).select("doc_id", "text"))
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What documents lose when strings of earlier documents are removed, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeated_strings(documents(spark, base).select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
