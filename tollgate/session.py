@@ -102,6 +102,9 @@ def broadcast_bounded(facts: DataFrame, bound: DataFrame) -> DataFrame:
     return F.broadcast(facts) if n <= BROADCAST_MAX_ROWS else facts
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def work_folder(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir`` of the session.
 
@@ -119,12 +122,17 @@ def work_folder(spark: SparkSession) -> str:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table of the shared work folder and read back.
 
-    Cuts the lineage: a lost executor costs a reread, not a new computation. The table is removed
-    when the driver's JVM ends.
+    Cuts the lineage: a lost executor costs a reread, not a new computation. The shuffle files of
+    the write are removed at its end, and the table when the driver's JVM ends.
     """
     spark = df.sparkSession
     path = f"{work_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     jvm = spark.sparkContext._jvm
     made = jvm.org.apache.hadoop.fs.Path(path)
     made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(made)
