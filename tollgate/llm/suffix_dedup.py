@@ -142,12 +142,8 @@ def read_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for p, a, b in zip(at[kept].tolist(), first[kept].tolist(), last[kept].tolist()):
                 context = text[a : b + LENGTH]
                 before = seen.setdefault((context, p - a), doc_id)
-                if before < doc_id:
-                    out.append((row ^ a, a, doc_id, row, a, b + LENGTH, 0, None))
-                else:
-                    one, two = (int.from_bytes(text[i : i + 8], "big") - 2**63 for i in (p, p + 8))
-                    out.append((one, two, doc_id, row, a, b + LENGTH, p - a, context))
-        yield pd.DataFrame(out, columns=["one", "two", "doc_id", "row", "begin", "end", "before", "context"])
+                out.append((doc_id, row, a, b + LENGTH, p - a, None if before < doc_id else context))
+        yield pd.DataFrame(out, columns=["doc_id", "row", "begin", "end", "before", "context"])
 
 
 def repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,12 +157,11 @@ def repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not len(part):
         return
     padded = np.frombuffer(b"".join([c.ljust(_WIDE, b"\0") for c in part["context"]]), np.uint8).reshape(-1, _WIDE)
-    ids, rows, begins, ends, before, one, two = (
-        part[c].to_numpy() for c in ("doc_id", "row", "begin", "end", "before", "one", "two")
-    )
+    ids, rows, begins, ends, before = (part[c].to_numpy(np.int64) for c in ("doc_id", "row", "begin", "end", "before"))
     # Equal contexts first: all but those of the smallest id go as a whole.
     shape = before * _WIDE + (ends - begins)
-    leads = np.column_stack([one.view(np.uint64), two.view(np.uint64)])
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded.ravel(), LEAD)[np.arange(len(part)) * _WIDE + before]
+    leads = suffixes.view(np.uint64)
     context = group_rows(np.column_stack([leads, shape.astype(np.uint64), padded.view(np.uint64)]))
     _, first, group = np.unique(context, return_index=True, return_inverse=True)
     gone = ids > ids[first][group]
@@ -221,9 +216,12 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     leads = long_.select("row", "text").mapInPandas(mark_leads, "lead long, row long, at int, state byte")
     shared = stored(leads.repartition("lead").mapInPandas(shared_leads, "row long, at int"))
     by_row = shared.groupBy("row").agg(F.collect_list("at").alias("shared"))
-    schema = "one long, two long, doc_id long, row long, begin long, end long, before int, context binary"
+    schema = "doc_id long, row long, begin int, end int, before int, context binary"
     contexts = stored(long_.join(by_row, "row").mapInPandas(read_contexts, schema))
-    spans = contexts.repartitionByRange("one", "two").mapInPandas(repeated_spans, "row long, begin long, end long")
+    # Spans that are known already have no context and may go anywhere.
+    suffix = F.substring("context", F.col("before") + 1, F.lit(LEAD))
+    suffix = F.coalesce(suffix, F.xxhash64("row", "begin").cast("string").cast("binary"))
+    spans = contexts.repartitionByRange(suffix).mapInPandas(repeated_spans, "row long, begin long, end long")
     spans = stored(spans.groupBy("row").agg(F.collect_set(F.array("begin", "end")).alias("spans")))
 
     @F.pandas_udf("spans array<array<long>>, kept binary")
