@@ -3,8 +3,8 @@
 Nodes are (group, name) pairs — for a database catalog, (schema, table) — and edges are
 (group, child, parent) rows. Degree counts every edge touching a node; connected components are
 found by iterative minimum-label propagation, each round one join and one grouped minimum, until
-no label changes (rounds ≈ the graph's diameter). Lineage is cut with ``checkpoint()`` in the
-folder the cluster names in ``spark.checkpoint.dir`` when one is set.
+no label changes (rounds ≈ the graph's diameter). Every round writes its labels to the shared work
+folder, so plans stay the same size however many rounds it takes.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.session import checkpoint_dir
+from tollgate.session import stored
 
-# Rounds between lineage cuts in the label propagation.
-CHECKPOINT_EVERY = 4
 # A table is a hub when its degree reaches max(HUB_FLOOR, HUB_SHARE × largest degree) and exceeds 1.
 HUB_FLOOR = 6
 HUB_SHARE = 0.6
@@ -48,26 +46,19 @@ def degrees(nodes: DataFrame, edges: DataFrame, group: str = "schema_name") -> D
     ).drop("_top")
 
 
-def components(nodes: DataFrame, edges: DataFrame, group: str = "schema_name", max_rounds: int = 1000) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame, group: str = "schema_name") -> DataFrame:
     """Per node, the component id (smallest member name reachable over undirected edges)."""
-    spark = nodes.sparkSession
-    ckpt = checkpoint_dir(spark)
-    und = (
+    und = stored(
         edges.select(group, F.col("child").alias("a"), F.col("parent").alias("b"))
         .unionAll(edges.select(group, F.col("parent").alias("a"), F.col("child").alias("b")))
         .distinct()
     )
-    labels = nodes.select(group, F.col("table_name").alias("a"), F.col("table_name").alias("comp"))
-    for i in range(max_rounds):
-        pushed = und.join(labels, [group, "a"]).select(group, F.col("b").alias("a"), "comp")
-        nxt = labels.unionAll(pushed).groupBy(group, "a").agg(F.min("comp").alias("comp"))
-        if ckpt and i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("comp", "old"), [group, "a"]).filter(F.col("comp") != F.col("old"))
-        if changed.limit(1).count() == 0:
-            labels = nxt
-            break
-        labels = nxt
+    start = nodes.select(group, F.col("table_name").alias("a"), F.col("table_name").alias("comp"))
+    labels = stored(start.withColumn("old", F.lit(None).cast("string")))
+    while not labels.where(~F.col("comp").eqNullSafe(F.col("old"))).isEmpty():
+        now = labels.select(group, "a", "comp", F.col("comp").alias("old"))
+        pushed = und.join(now, [group, "a"]).select(group, F.col("b").alias("a"), "comp", F.lit(None).cast("string").alias("old"))
+        labels = stored(now.unionAll(pushed).groupBy(group, "a").agg(F.min("comp").alias("comp"), F.max("old").alias("old")))
     return labels.select(group, F.col("a").alias("table_name"), "comp")
 
 

@@ -42,32 +42,33 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-_READS: dict[tuple, DataFrame] = {}
+_READS: dict[tuple, tuple] = {}
+
+
+def path_stamp(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Files, bytes and modification time of a path in any store that Spark reads; None if missing."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return None
+    content = store.getContentSummary(where)
+    return content.getFileCount(), content.getLength(), store.getFileStatus(where).getModificationTime()
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table stored as ``<base>/<name>.parquet``.
 
-    Reads are remembered per session and path (local paths also by modification time), so a job
+    Reads are remembered while the path's files, bytes and modification time stay the same, so a job
     that uses a table in several branches lists its files and reads its footers once, and the
-    branches share one scan node.
+    branches share one scan node. Added or rewritten files make a new read.
     """
     path = os.path.join(base, f"{name}.parquet")
-    stamp = os.stat(path).st_mtime_ns if os.path.exists(path) else None
-    key = (id(spark), path, stamp)
-    df = _READS.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = spark.read.parquet(path)
-        _READS[key] = df
-    return df
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        spark.sparkContext.setCheckpointDir(value)
-    return value
+    key = (id(spark), path)
+    stamp = path_stamp(spark, path)
+    found = _READS.get(key)
+    if found is None or found[0] != stamp or found[1].sparkSession is not spark:
+        found = _READS[key] = (stamp, spark.read.parquet(path))
+    return found[1]
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

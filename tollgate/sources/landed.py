@@ -119,7 +119,10 @@ def detect_delimiters(landed_files: DataFrame, file_lines: DataFrame) -> DataFra
         better = ok & (F.col(f"s{i}") > best_n)
         best = F.when(better, F.lit(d)).otherwise(best)
         best_n = F.when(better, F.col(f"s{i}")).otherwise(best_n)
-    return stats.select("file_id", F.coalesce(best, F.lit(",")).alias("delimiter"))
+    # a file whose first line alone passes the sniffed head has no statistics and falls back too
+    opened = file_lines.filter(F.col("line_no") == 1).select("file_id").distinct().join(files, "file_id", "left_semi")
+    found = stats.select("file_id", best.alias("found"))
+    return opened.join(found, "file_id", "left").select("file_id", F.coalesce("found", F.lit(",")).alias("delimiter"))
 
 
 def headers(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
