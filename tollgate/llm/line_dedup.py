@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tollgate.llm.common import without
 from tollgate.session import stored
 
-#: Lines that the rolling hash covers, and the mean number of lines of a chunk.
-WINDOW, MEAN_LINES = 2, 4
+#: Lines that the rolling hash covers, and how many lines pass on average until one may end a chunk.
+WINDOW, BORDER_EVERY = 2, 2
 
 _FACTOR, _ALL = 0x9E3779B97F4A7C15, 2**64 - 1
 
@@ -35,7 +35,7 @@ def chunks(text: str | None) -> list[list[str]]:
         rolled = (rolled * _FACTOR + h) & _ALL
         if i >= WINDOW:
             rolled = (rolled - hashes[i - WINDOW] * leaving) & _ALL
-        if i - begin >= 1 and (rolled >> 40) % MEAN_LINES == 0:
+        if i - begin >= 1 and (rolled >> 40) % BORDER_EVERY == 0:
             out.append(lines[begin : i + 1])
             begin = i + 1
     if begin < len(lines):
