@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Characters that are encoded together: words that repeat within such a block are encoded once.
-BLOCK_CHARS = 8_000_000
-#: Remembered words and piece pairs of a worker; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+BLOCK_CHARS = 2_000_000
+#: Remembered words, and remembered piece pairs, of a worker; beyond it the memory starts anew.
+REMEMBERED = 250_000
 
 
 class Vocabulary:
@@ -126,7 +126,7 @@ class Vocabulary:
         """Text of ``ids``, without the space that stands before every text."""
         if ids is None:
             return None
-        text = b"".join([self.output[i] for i in ids]).decode("utf-8", "replace")
+        text = b"".join([self.output[i] for i in ids.tolist()]).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
