@@ -14,6 +14,10 @@ LINES = [
     ',,',
     '"",a,"b"',
     'one field',
+    'a,b"c,d',
+    'a"b,"c"d"e,f"',
+    '"open, to the end',
+    '"twice"",",x',
 ]
 
 
@@ -24,6 +28,12 @@ def test_split_fields_matches_csv_module(spark):
     assert got == want
 
 
+def test_line_of_many_quoted_fields(spark):
+    df = spark.range(1).select(F.array_join(F.array_repeat(F.lit('"a,b"'), 20_000), ",").alias("line"))
+    fields = df.select(landed.split_fields(F.col("line"), F.lit(",")).alias("f")).first().f
+    assert fields == ["a,b"] * 20_000
+
+
 def test_split_fields_pipe_and_tab(spark):
     df = spark.createDataFrame([("a|b||c", "|"), ("a\tb", "\t"), ('x;"y;z"', ";")], "line string, d string")
     got = [list(r.f) for r in df.select(landed.split_fields(F.col("line"), F.col("d")).alias("f")).collect()]
@@ -122,3 +132,39 @@ def test_json_and_xml_flatten(spark):
     ]
     x = sorted((r.record_no, r.entry_id, r.account_ref, r.tag) for r in landed.xml_flatten(lf, fl).collect())
     assert x == [(1, "9", " AC-2 ", "t"), (1, "9", " AC-2 ", "u"), (2, "10", None, None)]
+
+
+def test_xml_records_over_several_lines(spark, monkeypatch):
+    monkeypatch.setattr(landed, "NUMBER_BLOCK", 3)
+    lf, fl = _files(
+        spark,
+        [
+            (
+                "x",
+                "XML",
+                [
+                    "<records>",
+                    "<entry><entry_id>1</entry_id></entry><entry>",
+                    "  <entry_id>2</entry_id>",
+                    "  <status>two",
+                    "lines</status>",
+                    "  <tag>t</tag>",
+                    "</entry><entry><entry_id>3</entry_id></entry> <entry",
+                    ' kind="k"><entry_id>4</entry_id></entry>',
+                    "<entry><entry_id>5</entry_id></entry>",
+                    "<entry><entry_id>never closed</entry_id>",
+                    "</records>",
+                ],
+            ),
+            ("y", "XML", ["<records><entry>", "<entry_id>6</entry_id></entry></records>"]),
+        ],
+    )
+    got = sorted((r.file_id, r.record_no, r.entry_id, r.status, r.tag) for r in landed.xml_flatten(lf, fl).collect())
+    assert got == [
+        ("x", 1, "1", None, None),
+        ("x", 2, "2", "two\nlines", "t"),
+        ("x", 3, "3", None, None),
+        ("x", 4, "4", None, None),
+        ("x", 5, "5", None, None),
+        ("y", 1, "6", None, None),
+    ]

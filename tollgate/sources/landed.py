@@ -59,22 +59,29 @@ def _regex_quote(d: Column) -> Column:
     return F.concat(F.lit("\\Q"), d, F.lit("\\E"))
 
 
+# A field that begins with a double quote: the part up to its closing quote, and what follows it.
+QUOTED_RE = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?+(.*)$'
+
+
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """Fields of a delimited line: split on delimiters outside double quotes, quotes removed.
+    """Fields of a delimited line: split on delimiters outside wrapped fields, quotes removed.
 
-    A line without any double quote (most lines) is split on the plain delimiter; only a line
-    holding a quote takes the quote-aware pattern, whose look-ahead rescans the rest of the line
-    at every delimiter.
+    Only a field that begins with a double quote is wrapped; any other quote is text. A wrapped field
+    without a closing quote runs to the end of the line. Lines without quotes (most) take the plain
+    split. The others are read in one forward pass: each match is a delimiter and the field after it,
+    and possessive repeats never step back, so long lines take linear time and constant stack.
     """
-    pattern = F.concat(_regex_quote(delimiter), F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    d = _regex_quote(delimiter)
+    plain = F.concat(F.lit("[^"), d, F.lit("]*+"))
+    field = F.concat(d, F.lit('((?:"[^"]*+(?:""[^"]*+)*+"?+)?+'), plain, F.lit(")"))
     quoted = F.transform(
-        F.split(line, pattern, -1),
+        F.regexp_extract_all(F.concat(delimiter, line), field, F.lit(1)),
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
+            f.startswith('"'),
+            F.concat(F.replace(F.regexp_extract(f, QUOTED_RE, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, QUOTED_RE, 2)),
         ).otherwise(f),
     )
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, _regex_quote(delimiter), -1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, d, -1))
 
 
 def count_outside_quotes(line: Column, ch: Column) -> Column:
@@ -327,15 +334,59 @@ def json_flatten(landed_files: DataFrame, file_lines: DataFrame, table_name: str
     )
 
 
+def xml_records(lines: DataFrame, element: str) -> DataFrame:
+    """``file_id, line_no, pos, rec`` of every ``element`` element, on one line or over several.
+
+    Elements inside one line are taken where they are. For the others, each line learns from the
+    lines before it which line opened the element it is in; only these lines are brought together,
+    one element at a time. The state is carried over blocks of lines, so a large file is not one task.
+    An element that is never closed gives no record.
+    """
+    opening = rf"<{element}(?=[\s>/])[^>]*"
+    complete = rf"(?s){opening}(?<=/)>|{opening}>.*?</{element}\s*>"
+    # A tag may itself go on in the next line, so its end is not asked for.
+    tail_re = rf"(?s)(<{element}(?:[\s>/].*)?)$"
+    head_re = rf"(?s)^(.*?</{element}\s*>)"
+    line = F.col("line")
+    own = F.regexp_extract_all("line", F.lit(complete), 0)
+    single = lines.select("file_id", "line_no", F.posexplode(own).alias("pos", "rec"))
+
+    rest = F.regexp_replace(line, complete, "")
+    tail = F.regexp_extract(rest, tail_re, 1)
+    marked = lines.select(
+        "file_id",
+        "line_no",
+        "line",
+        tail.alias("tail"),
+        F.when(tail != "", F.col("line_no")).when(rest.rlike(rf"</{element}\s*>"), F.lit(0)).alias("_state"),
+        F.floor(F.col("line_no") / NUMBER_BLOCK).alias("_blk"),
+    )
+    over_blocks = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file_id", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    ends = marked.groupBy("file_id", "_blk").agg(F.max_by("_state", F.when(F.col("_state").isNotNull(), F.col("line_no"))).alias("_end"))
+    carried = ends.select("file_id", "_blk", F.last("_end", ignorenulls=True).over(over_blocks).alias("_carried"))
+    opened = F.coalesce(F.last("_state", ignorenulls=True).over(inside), F.col("_carried"), F.lit(0))
+    known = marked.join(carried, ["file_id", "_blk"]).withColumn("_opened", opened)
+
+    head = F.regexp_extract("line", head_re, 1)
+    going_on = F.when(F.col("_opened") > 0, F.struct(F.col("_opened").alias("at"), F.when(head != "", head).otherwise(line).alias("text")))
+    begun = F.when(F.col("tail") != "", F.struct(F.col("line_no").alias("at"), F.col("tail").alias("text")))
+    parts = known.select("file_id", "line_no", F.explode(F.array_compact(F.array(going_on, begun))).alias("part"))
+    joined = parts.groupBy("file_id", F.col("part.at").alias("at")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "part.text"))).alias("parts")
+    )
+    text = F.array_join(F.col("parts.text"), "\n")
+    # An element that goes on after its line comes after all that are complete in that line.
+    several = joined.select("file_id", F.col("at").alias("line_no"), F.lit(2**31 - 1).alias("pos"), text.alias("rec"))
+    return single.union(several.filter(F.col("rec").rlike(rf"</{element}\s*>$|/>$")))
+
+
 def xml_flatten(landed_files: DataFrame, file_lines: DataFrame, element: str = "entry") -> DataFrame:
     """Flatten XML files: one record per ``element`` element, child paths to columns
     (``account/ref`` as ``account_ref``), repeated ``tag`` children to one row each."""
     files = landed_files.filter(F.col("file_format") == "XML").select("file_id")
     lines = file_lines.join(files, "file_id", "left_semi")
-    pat = rf"(?s)<{element}\b[^>]*>.*?</{element}>|<{element}\b[^>]*/>"
-    recs = lines.select(
-        "file_id", "line_no", F.posexplode(F.regexp_extract_all("line", F.lit(pat), 0)).alias("pos", "rec")
-    )
+    recs = xml_records(lines, element)
     recs = number_within(recs, "file_id", ["line_no", "pos"], "record_no", "line_no")
     schema = "entry_id string, account struct<ref: string>, amount string, entry_date string, status string, tag array<string>"
     x = recs.select(
