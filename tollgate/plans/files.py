@@ -252,7 +252,8 @@ def standardise_status(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger_routes(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Every ledger data row of the run with ``route``: quarantine, waiting (entry_date already in
-    production) or production, decided in one pass. Typed columns are set on good rows."""
+    production) or production, decided in one pass. Typed columns are set on good rows; ``staged``
+    holds the text of rejected rows as it was received."""
     spec, rows = classified_rows(spark, base, "ledger_entries")
     good_row = F.col("reason").isNull()
     typed = rows.select(
@@ -261,6 +262,7 @@ def ledger_routes(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -
         "source_system",
         "reason",
         *[F.when(good_row, cast_to(F.col(c.name), c.token)).alias(c.name) for c in spec.columns],
+        F.when(~good_row, F.struct(*[c.name for c in spec.columns])).alias("staged"),
     )
     prod = table(spark, base, "ledger_prod").select("entry_date")
     return route_existence(typed, prod, "entry_date", reason="reason")
