@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import line_dedup, mixing, near_dedup, neighbours, pieces, quality, suffix_dedup, toxicity, url_filter
 from tollgate.llm.common import documents, word_count
+from tollgate.session import stored
 
 #: Entries of the URL filter: (verdict, host, path).
 URL_RULES = (
@@ -34,7 +35,8 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of all sources to target weights takes from each document."""
-    docs = documents(spark, base).select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # The mix reads the sizes several times, the texts only once.
+    docs = stored(documents(spark, base).select("doc_id", "source", word_count(F.col("text")).alias("size")))
     mixed = mixing.mix_sources(docs, "size")
     taken = (F.col("repeats") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "source", "size", "source_size", "target", taken)
