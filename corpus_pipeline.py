@@ -48,10 +48,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    model = pieces.Pieces(spark)
-    encoded = docs.withColumn("ids", model.encode(F.col("text")))
-    exact = model.decode(F.col("ids")).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "source", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), exact.alias("round_trip"))
+    coded = docs.select("doc_id", "source", pieces.Pieces(spark).encode_checked(F.col("text")).alias("coded"))
+    n_ids = F.coalesce(F.size("coded.ids"), F.lit(0)).alias("n_ids")
+    return coded.select("doc_id", "source", "coded.ids", n_ids, F.col("coded.exact").alias("round_trip"))
 
 
 STAGES = [

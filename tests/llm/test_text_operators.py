@@ -224,6 +224,9 @@ def test_piece_ids_equal_the_library_and_decode(spark, model_file):
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     assert [list(got[i].ids) for i in range(len(texts))] == library.encode(texts)
     assert [got[i].back for i in range(len(texts))] == texts and got[900].ids is None and got[900].back is None
+    checked = by_id(frame(spark, [*enumerate(texts), (900, None), (901, "a▁b")]).select("doc_id", model.encode_checked(F.col("text")).alias("c")))
+    assert all(checked[i].c.ids == got[i].ids and checked[i].c.exact for i in [*range(len(texts)), 900])
+    assert not checked[901].c.exact
 
 
 def test_pipeline_on_odd_rows(spark, tmp_path):

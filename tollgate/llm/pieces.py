@@ -81,7 +81,7 @@ class Vocabulary:
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Ids of each of the sorted distinct ``words``."""
         out, states, previous = {}, [""], ""
-        ids, ends, accepts = self.ids, self.ends, self.accepts
+        ids, ends, pairs, accepts = self.ids, self.ends, self.pairs, self.accepts
         for word in words:
             shared = 0
             for a, b in zip(previous, word):
@@ -93,7 +93,11 @@ class Vocabulary:
                 start = end - 1
                 piece = word[start:end]
                 # A character without a piece stands alone and becomes bytes.
-                while not ((start == end - 1 or piece in ids) and accepts(states[start], piece)):
+                while True:
+                    if start == end - 1 or piece in ids:
+                        fits = pairs.get((states[start], piece))
+                        if accepts(states[start], piece) if fits is None else fits:
+                            break
                     start -= 1
                     piece = word[start:end]
                     if start < 0 or piece not in ends:
@@ -180,6 +184,26 @@ class Pieces:
 
         return encoded(text)
 
+    def encode_checked(self, text: Column) -> Column:
+        """Ids of each text, and whether they decode to it, as struct<ids: array<int>, exact: boolean>.
+
+        Both directions run in one worker, so ids and texts travel once. A null has null ids and is exact.
+        """
+        shared = self.vocabulary
+
+        @F.pandas_udf("ids array<int>, exact boolean")
+        def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            vocabulary = shared.value
+            for texts in batches:
+                ids, exact = [], []
+                for block in blocks(texts):
+                    found = vocabulary.encode(block)
+                    ids.extend(found)
+                    exact.extend(vocabulary.decode(x) == t for x, t in zip(found, block))
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+
+        return checked(text)
+
     def decode(self, ids: Column) -> Column:
         """Text of each array of ids. Null stays null.
 

@@ -61,14 +61,9 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def piece_ids(spark: SparkSession, base: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     docs = documents(spark, base).select("doc_id", "text")
-    model = pieces.Pieces(spark)
-    encoded = docs.withColumn("ids", model.encode(F.col("text")))
-    return encoded.select(
-        "doc_id",
-        F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
-        "ids",
-        model.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    coded = docs.select("doc_id", pieces.Pieces(spark).encode_checked(F.col("text")).alias("coded"))
+    n_ids = F.coalesce(F.size("coded.ids"), F.lit(0)).alias("n_ids")
+    return coded.select("doc_id", n_ids, "coded.ids", F.col("coded.exact").alias("round_trip"))
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
