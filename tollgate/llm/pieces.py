@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with forward states shared between words.
 
-A text splits into marked words (a run of word marks with the characters after it); no piece crosses
-such a word's end. The distinct words of a block of texts are walked in sorted order, which is the
+A text splits into marked words (a run of word marks with the characters after it) and line ends; no
+piece crosses such a word's end. The distinct words of a block of texts are walked in sorted order, which is the
 depth-first order of their trie, so the states of a common prefix are computed once.
 
 The state of a prefix is the last piece of its encoding. A pair model merges pieces by rank, and every
@@ -12,6 +12,8 @@ the ids that merging pair by pair gives, without a search over whole words.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +23,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
+#: A marked word, the start of a line, or a line end.
+WORD = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 #: Characters that are encoded together: words that repeat within such a block are encoded once.
 BLOCK_CHARS = 2_000_000
 #: Remembered words, and remembered piece pairs, of a worker; beyond it the memory starts anew.
 REMEMBERED = 250_000
+#: Bytes of texts that Spark hands to a worker at once.
+BATCH_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -39,8 +45,11 @@ class Vocabulary:
             if b >= 0:
                 self.byte_ids[b], self.output[i] = i, bytes([b])
         self.ends = {p[i:] for p in self.ids for i in range(len(p))}
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        #: Pieces that were tried after each piece, and whether they can follow it.
+        self.followers: dict[str, dict[str, bool]] = {}
+        self.tried = 0
+        #: Ids of words, as the bytes of an int32 array.
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -52,8 +61,8 @@ class Vocabulary:
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in every]
         as_bytes = [int(pieces[i][3:5], 16) if model.is_byte(i) else -1 for i in every]
         plain = [not s and b < 0 for s, b in zip(special, as_bytes)]
-        if any(MARK in p.lstrip(MARK) for p, own in zip(pieces, plain) if own):
-            raise ValueError(f"{path}: has pieces that cross words")
+        if any(MARK in p.lstrip(MARK) or "\n" in p for p, own in zip(pieces, plain) if own):
+            raise ValueError(f"{path}: has pieces that cross words or lines")
         return cls(pieces, [model.get_score(i) for i in every], plain, as_bytes)
 
     def merge(self, text: str) -> list[str]:
@@ -70,61 +79,64 @@ class Vocabulary:
 
     def accepts(self, before: str, piece: str) -> bool:
         """Whether ``piece`` stays whole, and apart from the piece ``before`` it (empty: none)."""
-        found = self.pairs.get((before, piece))
-        if found is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            found = self.merge(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = found
-        return found
-
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        """Ids of each of the sorted distinct ``words``."""
-        out, states, previous = {}, [""], ""
-        ids, ends, pairs, accepts = self.ids, self.ends, self.pairs, self.accepts
+        return self.merge(before + piece) == ([before, piece] if before else [piece])
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each of the sorted distinct ``words``, as the bytes of an int32 array."""
+        if self.tried >= REMEMBERED:
+            self.followers, self.tried = {}, 0
+        ids, ends, followers = self.ids, self.ends, self.followers
+        # For each prefix of the word: the last piece of its encoding, and what can follow that piece.
+        states, after = [""], [followers.setdefault("", {})]
+        out, previous = {}, ""
         for word in words:
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
-            del states[shared + 1 :]
+            del states[shared + 1 :], after[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 start = end - 1
                 piece = word[start:end]
                 # A character without a piece stands alone and becomes bytes.
                 while True:
-                    if start == end - 1 or piece in ids:
-                        fits = pairs.get((states[start], piece))
-                        if accepts(states[start], piece) if fits is None else fits:
+                    if piece in ids or start == end - 1:
+                        fits = after[start].get(piece)
+                        if fits is None:
+                            fits = after[start][piece] = self.accepts(states[start], piece)
+                            self.tried += 1
+                        if fits:
                             break
                     start -= 1
                     piece = word[start:end]
                     if start < 0 or piece not in ends:
                         raise AssertionError(f"no piece ends at {end} of {word[:80]!r}")
                 states.append(piece)
-            found, at = [], len(word)
+                after.append(followers.setdefault(piece, {}))
+            found, at = array("i"), len(word)
             while at:
                 piece = states[at]
                 at -= len(piece)
                 if piece in ids:
                     found.append(ids[piece])
                 else:
-                    found.extend(self.byte_ids[b] for b in reversed(piece.encode()))
+                    found.extend([self.byte_ids[b] for b in reversed(piece.encode())])
             found.reverse()
-            out[word] = found
+            out[word] = found.tobytes()
             previous = word
         return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of each text; None for None."""
         split = [None if t is None else marked_words(t) for t in texts]
-        fresh = {w for words in split if words for w in words}
+        words = set().union(*filter(None, split))
+        fresh = words.difference(self.known)
         if len(self.known) + len(fresh) > REMEMBERED:
-            self.known = {}
-        self.known.update(self.encode_words(sorted(fresh.difference(self.known))))
+            self.known = {w: self.known[w] for w in words.difference(fresh)}
+        self.known.update(self.encode_words(sorted(fresh)))
         known = self.known
-        return [None if s is None else np.array([i for w in s for i in known[w]], np.int32) for s in split]
+        return [None if s is None else np.frombuffer(b"".join([known[w] for w in s]), np.int32) for s in split]
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         """Text of ``ids``, without the space that stands before every text."""
@@ -135,20 +147,8 @@ class Vocabulary:
 
 
 def marked_words(text: str) -> list[str]:
-    """``text`` with every space as a mark, a mark before it, cut before each run of marks."""
-    if not text:
-        return []
-    heads = (MARK + text.replace(" ", MARK)).split(MARK)
-    # Between two marks there is nothing; the marks before a word belong to it.
-    words, marks = [], 0
-    for head in heads[1:]:
-        marks += 1
-        if head:
-            words.append(MARK * marks + head)
-            marks = 0
-    if marks:
-        words.append(MARK * marks)
-    return words
+    """``text`` with a mark for every space and one before it, cut before each run of marks and around line ends."""
+    return WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
 def blocks(texts: pd.Series) -> Iterator[list[str | None]]:
@@ -168,7 +168,12 @@ class Pieces:
     """Encoder and decoder columns for one model file, whose vocabulary is broadcast once."""
 
     def __init__(self, spark: SparkSession, model: str | None = None):
-        """``model``: the file; by default the 32k model of the folder in TOKENIZER_DIR."""
+        """``model``: the file; by default the 32k model of the folder in TOKENIZER_DIR.
+
+        Sets the session's Arrow batches to BATCH_BYTES, so that a worker's memory does not depend on how
+        long the texts are.
+        """
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
         self.vocabulary = spark.sparkContext.broadcast(Vocabulary.read(path))
 
