@@ -11,7 +11,7 @@ CASES = {
     "int": (["7", " 12 ", "+5", "-0", "\t7", "2147483647"], ["1.5", "1e5", "2147483648", "abc", "1,234", "5-"]),
     "nonneg_int": (["0", "-0", "42"], ["-1", "4.0", "x"]),
     "bigint": (["2147483648", "-9223372036854775808"], ["9223372036854775808", "1.0", "0x1F"]),
-    "numeric": (["1.5", ".5", "-2", "1e5", "1.5E-3", " 3 "], ["5.", "1,234.50", "abc", "1.5d", "NaN", "1_000"]),
+    "numeric": (["1.5", ".5", "-2", "1e5", "1.5E-3", " 3 ", "5."], [".", "1,234.50", "abc", "1.5d", "NaN", "1_000"]),
     "unit_interval": (["0", "1", "0.5", ".25", "1.0"], ["1.20", "high", "-0.1", "2"]),
     "boolean": (["t", "TRUE", " yes ", "on", "OFF", "1", "0", "n", "fal"], ["o", "maybe", "tr ue", "2", "yess"]),
     "date": (["2025-11-03", "2025-11-3", " 2025-1-1 "], ["2025-11-31", "2025/11/03", "2026", "2026-08", "20251103", "now"]),

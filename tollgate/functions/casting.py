@@ -55,7 +55,7 @@ NUMERIC_TOKENS = ("int", "nonneg_int", "bigint", "numeric", "unit_interval")
 
 # Grammar of each value class; white space around the value is allowed.
 INT_RE = r"^\s*[+-]?[0-9]+\s*$"
-NUM_RE = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUM_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 BOOL_RE = r"^\s*(?i:t|tr|tru|true|f|fa|fal|fals|false|y|ye|yes|n|no|on|of|off|1|0)\s*$"
 DATE_RE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"
 TS_RE = (

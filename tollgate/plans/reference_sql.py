@@ -617,8 +617,20 @@ SELECT coalesce(entry_id::VARCHAR, '') AS entry_id, coalesce(account_ref, '') AS
 FROM r
 """
 
+ENTITY_RECONCILIATION_SQL = """
+WITH missing AS (
+  SELECT source_id, entity_id, count(*) AS rows, min(window_date) AS first_date, max(window_date) AS last_date
+  FROM measure_prod p
+  WHERE NOT EXISTS (SELECT 1 FROM entity_registry e WHERE e.source_id = p.source_id AND e.entity_id = p.entity_id)
+  GROUP BY source_id, entity_id
+)
+SELECT m.*, (SELECT min(e.entity_id) FROM entity_registry e
+  WHERE e.source_id = m.source_id AND lower(trim(e.entity_id)) = lower(trim(m.entity_id))) AS registered_as
+FROM missing m
+"""
+
 RETYPE_APPLY_SQL = """
-SELECT entry_id, account_ref, amount, entry_date, qty::BIGINT AS qty, rate, load_date, restated FROM ledger_prod
+SELECT entry_id, account_ref, amount, entry_date, status, qty::BIGINT AS qty, rate, load_date, restated FROM ledger_prod
 """
 
 READ_ONLY_QUERY_SQL = """
