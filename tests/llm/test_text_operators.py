@@ -130,6 +130,18 @@ def test_repeated_passages(spark):
     assert line_dedup.remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_short_repeated_passages_in_any_surroundings(spark):
+    rnd = random.Random(21)
+    rows, want = [], {}
+    for n_lines, n_words in [(2, 9), (3, 9), (4, 9), (5, 9), (2, 40)] * 6:
+        passage = [prose(rnd, n_words) for _ in range(n_lines)]
+        for _ in range(2):
+            before, after = ([prose(rnd, rnd.randrange(1, 70)) for _ in range(rnd.randrange(4))] for _ in range(2))
+            rows.append((len(rows), "\n".join(before + passage + after)))
+        want[len(rows) - 2], want[len(rows) - 1] = rows[-2][1], "\n".join(before + after)
+    assert {i: r.text for i, r in by_id(line_dedup.remove_repeated_chunks(frame(spark, rows))).items()} == want
+
+
 def test_near_duplicates_match_brute_force(spark):
     rnd = random.Random(7)
     base = [prose(rnd, 70).split() for _ in range(12)]

@@ -1,14 +1,16 @@
-"""Removal of repeated passages of lines, cut at borders that depend on their content.
+"""Removal of repeated passages of two lines or more.
 
-A chunk ends where a rolling hash over the last lines' hashes has its low bits clear. Lines put in front
-of a passage hence don't move the borders inside it, and the same passage gives the same chunks in every
-document. Of chunks of two lines or more that occur again anywhere, the first occurrence stays.
+Any repeated run of lines is the union of pairs of neighbouring lines that repeat, so pairs are matched:
+what surrounds a passage does not matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -17,92 +19,113 @@ from pyspark.sql import functions as F
 from tollgate.llm.common import without
 from tollgate.session import stored
 
-#: Lines that the rolling hash covers, and how many lines pass on average until one may end a chunk.
-WINDOW, BORDER_EVERY = 2, 2
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 2**64)
 
-_FACTOR, _ALL = 0x9E3779B97F4A7C15, 2**64 - 1
 
+class Parts(NamedTuple):
+    """Parts of a text, where each begins, and the number of its line."""
 
-def chunks(text: str | None) -> list[list[str]]:
-    """The lines of a text in chunks. Null has none; an empty text is one empty line."""
-    if text is None:
-        return []
-    lines = text.split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in lines]
-    out, begin, rolled = [], 0, 0
-    leaving = pow(_FACTOR, WINDOW, 2**64)
-    for i, h in enumerate(hashes):
-        rolled = (rolled * _FACTOR + h) & _ALL
-        if i >= WINDOW:
-            rolled = (rolled - hashes[i - WINDOW] * leaving) & _ALL
-        if i - begin >= 1 and (rolled >> 40) % BORDER_EVERY == 0:
-            out.append(lines[begin : i + 1])
-            begin = i + 1
-    if begin < len(lines):
-        out.append(lines[begin:])
-    return out
+    texts: list[str]
+    begins: np.ndarray
+    lines: np.ndarray
+
+
+def parts(text: str) -> Parts:
+    texts = text.split("\n")
+    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    ends_line = [text[i - 1] == "\n" for i in begins[1:-1].tolist()]
+    return Parts(texts, begins, np.cumsum([0, *ends_line]))
+
+
+def powers(factor: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``factor``, modulo 2**64."""
+    out = np.full(n, factor, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+def windows(cut: Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First part, end and hash of each window. Parts without words neither begin nor end one."""
+    coded = [t.encode("utf-8", "replace") for t in cut.texts]
+    n_words = np.array([len(t.split()) for t in coded])
+    filled = np.flatnonzero(n_words)
+    begins, ends = filled[:-1], filled[1:] + 1
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded), np.uint64, len(coded))
+    summed = np.append(np.uint64(0), np.cumsum(hashes * powers(_FACTOR, len(coded))))
+    return begins, ends, (summed[ends] - summed[begins]) * powers(_INVERSE, len(coded))[begins]
+
+
+def without_spans(text: str, spans: np.ndarray) -> tuple[str, int, int]:
+    """``text`` without the parts in the (begin, end) ``spans``, and how many lines and runs of parts go."""
+    cut = parts(text)
+    change = np.zeros(len(cut.texts) + 1, np.int64)
+    np.add.at(change, spans[:, 0], 1)
+    np.add.at(change, spans[:, 1], -1)
+    gone = np.cumsum(change)[:-1] > 0
+    out, last = [], None
+    for i in np.flatnonzero(~gone).tolist():
+        if last is not None:
+            out.append(" " if cut.lines[i] == last else "\n")
+        out.append(cut.texts[i])
+        last = cut.lines[i]
+    n_gone = int(cut.lines[-1]) + 1 - len(np.unique(cut.lines[~gone]))
+    return "".join(out), n_gone, int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and others) with the repeated chunks cut out of ``text``.
+    """``docs`` (doc_id, text and others) with the repeated passages cut out of ``text``.
+
+    A passage is a run of two lines or more; blank lines don't count. It goes wherever an equal one comes before, by doc_id (null last), then by
+    position, whatever that one loses itself. Single lines stay, however often they occur.
 
-    Adds n_lines, n_removed (lines) and n_chunks_removed. The occurrence that stays is the first by
-    doc_id (null last), then by position. Rows with equal id and text are one document: they lose the
-    same chunks. Single lines stay, however often they occur. Null texts stay null, and a text whose
-    chunks all go is empty. Columns of ``docs`` named like a result column are replaced.
+    Adds n_lines, n_removed (lines of which nothing is left) and n_chunks_removed (runs cut out). Rows with
+    equal id and text are one document: they lose the same passages. Null texts stay null, and a text
+    that goes as a whole is empty. Columns of ``docs`` named like a result column are replaced.
     """
     docs = without(docs, ["n_lines", "n_removed", "n_chunks_removed"])
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "chunk")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                (doc_id, key, i, xxhash.xxh3_64_intdigest("\n".join(chunk).encode("utf-8", "replace")) - 2**63)
-                for doc_id, key, text in zip(batch["doc_id"], batch["row"], batch["text"])
-                for i, chunk in enumerate(chunks(text))
-                if len(chunk) > 1
-            ]
-            yield pd.DataFrame(found, columns=["doc_id", "row", "chunk", "hash"]).astype({"doc_id": "Int64"})
+            found = [windows(parts(text))[2].view(np.int64) for text in batch["text"]]
+            if found:
+                sizes = [len(x) for x in found]
+                number = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+                yield pd.DataFrame({"hash": np.concatenate(found), "row": np.repeat(batch["row"].to_numpy(), sizes), "number": number})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for doc_id, key, text, wanted in zip(batch["doc_id"], batch["row"], batch["text"], batch["wanted"]):
-                parts = chunks(text)
-                found += [(doc_id, key, w["chunk"], w["hash"], "\n".join(parts[w["chunk"]])) for w in wanted]
-            out = pd.DataFrame(found, columns=["doc_id", "row", "chunk", "hash", "passage"])
-            yield out.astype({"doc_id": "Int64"})
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
-    schema = "doc_id long, row long, chunk int, hash long"
-    every = stored(texts.mapInPandas(find, schema))
-    firsts = every.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-    firsts = firsts.where("first <> final").select("hash", "first")
-    again = every.join(firsts.select("hash"), "hash")
-    wanted = again.distinct().groupBy("doc_id", "row").agg(F.collect_list(F.struct("chunk", "hash")).alias("wanted"))
-    same = F.col("own.row").eqNullSafe(F.col("other.row")) & F.col("own.doc_id").eqNullSafe(F.col("other.doc_id"))
-    found = texts.alias("own").join(wanted.alias("other"), same).select("own.*", "wanted")
-    passages = stored(found.mapInPandas(read, f"{schema}, passage string"))
-
-    # Equal hashes only name candidates: a chunk goes if its bytes are those of the first occurrence.
-    kept = passages.join(firsts, "hash").where(place == F.col("first"))
-    kept = kept.groupBy("hash").agg(F.first("passage").alias("kept_passage"))
-    repeated = (
-        passages.join(firsts, "hash").where(place != F.col("first")).join(kept, "hash")
-        .where(F.col("passage") == F.col("kept_passage"))
-        .groupBy("doc_id", "row").agg(F.collect_set("chunk").alias("repeated"))
+                cut = parts(text)
+                begins, ends, _ = windows(cut)
+                for a, b in zip(begins[wanted].tolist(), ends[wanted].tolist()):
+                    passage = text[cut.begins[a] : cut.begins[b] - 1].encode("utf-8", "replace")
+                    found.append((doc_id, key, a, b, blake2b(passage, digest_size=20).digest()))
+            yield pd.DataFrame(found, columns=["doc_id", "row", "begin", "end", "digest"]).astype({"doc_id": "Int64"})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row")).where("text is not null")
+    every = stored(texts.select("row", "text").mapInPandas(find, "hash long, row long, number int"))
+    place = F.xxhash64("row", "number")
+    several = every.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other")
+    wanted = every.join(several.select("hash"), "hash").groupBy("row").agg(F.collect_set("number").alias("wanted"))
+    # Equal hashes only name candidates; long digests of the bytes tell which are equal.
+    schema = "doc_id long, row long, begin int, end int, digest binary"
+    passages = stored(texts.join(wanted, "row").mapInPandas(read, schema))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "begin", "end")
+    firsts = passages.groupBy("digest").agg(F.min(place).alias("first"))
+    repeated = stored(
+        passages.join(firsts, "digest").where(place != F.col("first"))
+        .groupBy("doc_id", "row").agg(F.collect_set(F.array("begin", "end")).alias("repeated"))
     )
 
     @F.pandas_udf("text string, n_lines int, n_removed int, n_chunks_removed int")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
-        for text, gone in zip(texts, repeated):
-            parts = chunks(text)
-            gone = set() if gone is None else set(gone.tolist())
-            kept = [line for i, chunk in enumerate(parts) if i not in gone for line in chunk]
-            n = sum(map(len, parts))
-            out.append((None if text is None else "\n".join(kept), n, n - len(kept), len(gone)))
+        for text, spans in zip(texts, repeated):
+            left = (text, 0, 0) if spans is None else without_spans(text, np.stack(spans))
+            out.append((left[0], 0 if text is None else text.count("\n") + 1, *left[1:]))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_removed", "n_chunks_removed"])
 
     keyed = docs.withColumn("__row", row).alias("own")
