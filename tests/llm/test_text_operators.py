@@ -133,7 +133,7 @@ def test_repeated_passages(spark):
 def test_short_repeated_passages_in_any_surroundings(spark):
     rnd = random.Random(21)
     rows, want = [], {}
-    for n_lines, n_words in [(2, 9), (3, 9), (4, 9), (5, 9), (2, 40)] * 6:
+    for n_lines, n_words in [(2, 9), (3, 9), (4, 9), (5, 9), (2, 40), (1, 51), (1, 300)] * 6:
         passage = [prose(rnd, n_words) for _ in range(n_lines)]
         for _ in range(2):
             before, after = ([prose(rnd, rnd.randrange(1, 70)) for _ in range(rnd.randrange(4))] for _ in range(2))
@@ -142,6 +142,16 @@ def test_short_repeated_passages_in_any_surroundings(spark):
     assert {i: r.text for i, r in by_id(line_dedup.remove_repeated_chunks(frame(spark, rows))).items()} == want
 
 
+def test_repeated_sentences_and_lines_that_stay(spark):
+    rnd = random.Random(22)
+    a, b, c, d, e, f = (prose(rnd, 26) + "." for _ in range(6))
+    rows = [(1, f"{a} {b} {c}\n{d}"), (2, f"{e} {b} {c} {f}"), (3, f"{f}\n{c}\n{d} {e}"), (4, f"{a}\n\n{f}"), (5, f"{a}\n\n{e}"), (6, "x\n\ny"), (None, "x\n\ny\nz")]
+    want = {1: rows[0][1], 2: f"{e} {f}", 3: f"{f}\n{e}", 4: rows[3][1], 5: rows[4][1], 6: "x\n\ny", None: "z"}
+    got = by_id(line_dedup.remove_repeated_chunks(frame(spark, rows)))
+    assert {i: r.text for i, r in got.items()} == want
+    assert [(got[i].n_lines, got[i].n_removed, got[i].n_chunks_removed) for i in (1, 2, 3, None)] == [(2, 0, 0), (1, 0, 1), (3, 1, 1), (4, 3, 1)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rnd = random.Random(7)
     base = [prose(rnd, 70).split() for _ in range(12)]

@@ -1,11 +1,14 @@
-"""Removal of repeated passages of two lines or more.
+"""Removal of repeated passages: of over fifty words, or of two lines or more.
 
-Any repeated run of lines is the union of pairs of neighbouring lines that repeat, so pairs are matched:
-what surrounds a passage does not matter.
+A text is cut at line ends and after sentences, so its parts don't depend on what surrounds them. From
+each part on, and up to each part, the fewest parts that hold over MIN_WORDS words make a window. Any
+repeated run of parts with so many words is the union of such windows, wherever it lies in a text. Runs of
+lines with fewer words are the union of pairs of neighbouring lines, which are windows too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -19,6 +22,11 @@ from pyspark.sql import functions as F
 from tollgate.llm.common import without
 from tollgate.session import stored
 
+#: A passage of more words than this is removed when it repeats, even if it is a single line.
+MIN_WORDS = 50
+#: The one character after a part: a line end, or the space after a word and a single closing mark.
+BORDER = re.compile(r"[\n ](?:(?<=\n)|(?<=\w[.!?] ))")
+
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
 
@@ -32,7 +40,7 @@ class Parts(NamedTuple):
 
 
 def parts(text: str) -> Parts:
-    texts = text.split("\n")
+    texts = BORDER.split(text)
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     ends_line = [text[i - 1] == "\n" for i in begins[1:-1].tolist()]
     return Parts(texts, begins, np.cumsum([0, *ends_line]))
@@ -49,8 +57,19 @@ def windows(cut: Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First part, end and hash of each window. Parts without words neither begin nor end one."""
     coded = [t.encode("utf-8", "replace") for t in cut.texts]
     n_words = np.array([len(t.split()) for t in coded])
+    words = np.append(0, np.cumsum(n_words))
     filled = np.flatnonzero(n_words)
-    begins, ends = filled[:-1], filled[1:] + 1
+    onward = np.searchsorted(words, words[filled] + MIN_WORDS, "right")
+    back = np.searchsorted(words, words[filled + 1] - MIN_WORDS, "left") - 1
+    # Lines with words, from the first part of each to the end of its last one.
+    new = np.flatnonzero(np.append(True, cut.lines[1:] != cut.lines[:-1]))
+    end = np.append(new[1:], len(coded))
+    held = words[end] > words[new]
+    new, end = new[held][:-1], end[held][1:]
+    few = words[end] - words[new] <= MIN_WORDS
+    begins = np.concatenate([filled[onward < len(words)], back[back >= 0], new[few]])
+    ends = np.concatenate([onward[onward < len(words)], filled[back >= 0] + 1, end[few]])
+    begins, ends = np.divmod(np.unique(begins * len(words) + ends), len(words))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded), np.uint64, len(coded))
     summed = np.append(np.uint64(0), np.cumsum(hashes * powers(_FACTOR, len(coded))))
     return begins, ends, (summed[ends] - summed[begins]) * powers(_INVERSE, len(coded))[begins]
@@ -76,8 +95,9 @@ def without_spans(text: str, spans: np.ndarray) -> tuple[str, int, int]:
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and others) with the repeated passages cut out of ``text``.
 
-    A passage is a run of two lines or more; blank lines don't count. It goes wherever an equal one comes before, by doc_id (null last), then by
-    position, whatever that one loses itself. Single lines stay, however often they occur.
+    A passage is a run of whole sentences or lines with over MIN_WORDS words, or of two lines or more;
+    blank lines don't count. It goes wherever an equal one comes before, by doc_id (null last), then by
+    position, whatever that one loses itself. Shorter single lines stay, however often they occur.
 
     Adds n_lines, n_removed (lines of which nothing is left) and n_chunks_removed (runs cut out). Rows with
     equal id and text are one document: they lose the same passages. Null texts stay null, and a text
@@ -109,12 +129,13 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     every = stored(texts.select("row", "text").mapInPandas(find, "hash long, row long, number int"))
     place = F.xxhash64("row", "number")
     several = every.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other")
-    wanted = every.join(several.select("hash"), "hash").groupBy("row").agg(F.collect_set("number").alias("wanted"))
+    # Stored first, so that the join can split what belongs to a very common passage.
+    wanted = every.join(stored(several.select("hash")), "hash").groupBy("row").agg(F.collect_set("number").alias("wanted"))
     # Equal hashes only name candidates; long digests of the bytes tell which are equal.
     schema = "doc_id long, row long, begin int, end int, digest binary"
     passages = stored(texts.join(wanted, "row").mapInPandas(read, schema))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "begin", "end")
-    firsts = passages.groupBy("digest").agg(F.min(place).alias("first"))
+    firsts = stored(passages.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first <> final"))
     repeated = stored(
         passages.join(firsts, "digest").where(place != F.col("first"))
         .groupBy("doc_id", "row").agg(F.collect_set(F.array("begin", "end")).alias("repeated"))
