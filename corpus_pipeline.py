@@ -6,7 +6,7 @@ reread before the next one. All but the last return the columns of ``documents``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm import line_dedup, mixing, near_dedup, pieces, quality
@@ -30,13 +30,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id").distinct()
-    same = F.col("own.doc_id").eqNullSafe(F.col("kept.doc_id"))
-    kept = docs.alias("own").join(groups.alias("kept"), same, "left_semi")
-    # A repeated id is one document; of its rows, the longest text stays.
-    order = Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last(), "text")
-    ranked = kept.withColumn("__rank", F.when(F.col("doc_id").isNull(), 1).otherwise(F.row_number().over(order)))
-    return ranked.where("__rank = 1").drop("__rank")
+    kept = near_dedup.distinct_rows(docs.select("doc_id", "text")).withColumnRenamed("row", "__row")
+    # Rows with equal id and text are one document.
+    found = docs.withColumn("__row", near_dedup.row_hash()).join(kept, "__row", "left_semi")
+    return found.dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -181,6 +181,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(frame(spark, []), width=2).count() == 0
 
 
+def test_near_duplicates_that_share_an_id_or_have_none(spark):
+    import corpus_pipeline
+
+    rnd = random.Random(23)
+    a, b, c, d, e = (prose(rnd, 80) for _ in range(5))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, d), (3, d + " end"), (3, c), (None, a), (None, e), (None, e), (None, e + " end"), (None, b[:90]), (4, ""), (4, "")]
+    got = corpus_pipeline.distinct_documents(spark, frame(spark, rows), "").collect()
+    want = [(1, a), (2, b), (3, c), (3, d + " end"), (None, e + " end"), (None, b[:90]), (4, "")]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("block", "a.org", "/y/1"), ("allow", "b.a.org", "/x/ok"), ("allow", "org", "/z"), ("block", "org", "/z")]
     urls = {

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.session import stored
@@ -84,8 +84,13 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def row_hash() -> Column:
+    """Tells rows of (doc_id, text) apart, also those that share an id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def sketched(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, key of the shingle set and its bands, for every row."""
+    """doc_id, hash of id and text, length, n_shingles, key of the shingle set and its bands, for every row."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,14 +98,17 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
+                    "row": batch["row"],
+                    "length": [len(t or "") for t in batch["text"]],
                     "n_shingles": [len(s) for s in sets],
                     "key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                     "bands": [bands(s) if len(s) else None for s in sets],
                 }
             )
 
-    schema = "doc_id long, n_shingles long, key binary, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, schema)
+    schema = "doc_id long, row long, length long, n_shingles long, key binary, bands array<long>"
+    texts = docs.select(F.col("doc_id").cast("long"), "text", row_hash().alias("row"))
+    return texts.mapInPandas(measure, schema)
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -235,16 +243,8 @@ def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return labels if more.isEmpty() else components(nodes, links.union(more))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
-
-    Documents whose sets of ``width``-word shingles share at least ``percent`` of their union are
-    linked; component_id is the smallest doc_id reachable over links, and the document with that id is
-    kept. A document with fewer words has one shingle, all of its words. One without words or text has
-    none, is linked with nothing and kept. Rows with equal ids are treated alike but judged by their own
-    text. A null id is never the smallest of a component unless all are null; such a row is kept if its
-    component has no other id.
-    """
+def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates``, and the row's hash, length and component (null without words)."""
     rows = stored(sketched(docs, width))
     # Equal sets are one node from here on, however many documents have them.
     sets = stored(
@@ -259,11 +259,38 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labels = linked(members, stored(full_sets(docs, wanted, width)), percent)
 
     smallest = labels.join(wanted, "key").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    found = labels.join(smallest, "component").select("key", "smallest")
-    own = sets.join(found, "key", "left").select("key", F.coalesce("smallest", "doc_id").alias("component_id"))
+    found = labels.join(smallest, "component").select("key", "component", "smallest")
+    own = sets.join(found, "key", "left").select(
+        "key", F.coalesce("component", "key").alias("component"), F.coalesce("smallest", "doc_id").alias("component_id")
+    )
     component = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (
-        rows.select("doc_id", "n_shingles", "key").join(own, "key", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        rows.select("doc_id", "row", "length", "n_shingles", "key").join(own, "key", "left")
+        .select("doc_id", "row", "length", "n_shingles", "component", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
+
+    Documents whose sets of ``width``-word shingles share at least ``percent`` of their union are
+    linked; component_id is the smallest doc_id reachable over links, and the document with that id is
+    kept. A document with fewer words has one shingle, all of its words. One without words or text has
+    none, is linked with nothing and kept. Rows with equal ids are treated alike but judged by their own
+    text. A null id is never the smallest of a component unless all are null; such a row is kept if its
+    component has no other id.
+    """
+    return grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def distinct_rows(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``row``, the ``row_hash`` of one row of each group of ``near_duplicates``.
+
+    Of the rows with the smallest id of a group, the one with the longest text stays. Rows that share
+    an id, or have none, are judged by their own text. Those without words stay, once per id and text.
+    """
+    kept = grouped(docs, width, percent).where("kept")
+    group = F.struct("component", F.when(F.col("component").isNull(), F.col("row")).alias("row"))
+    first = F.min(F.struct((-F.col("length")).alias("length"), "row"))
+    return kept.groupBy(group.alias("group")).agg(first.alias("first")).select("first.row")
