@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import line_dedup, mixing, near_dedup, neighbours, pieces, quality, suffix_dedup, toxicity, url_filter
+from tollgate.llm import (
+    collocations,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    pieces,
+    quality,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from tollgate.llm.common import documents, word_count
 from tollgate.session import stored
 
@@ -92,3 +105,20 @@ def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def best_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return collocations.collocations(documents(spark, base).select("lang", "text"))
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most, and a digest of every text."""
+    digest = F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256")
+    found = exact_dedup.exact_groups(documents(spark, base).select("doc_id", "text", digest))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the sixteen leading principal components, whitened."""
+    return whitening.whiten(documents(spark, base, "embeddings"), 16, vector="embedding")
