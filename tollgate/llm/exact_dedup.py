@@ -15,7 +15,8 @@ from tollgate.session import stored
 
 #: Characters of a text that the second round hashes.
 BEGINNING = 200
-#: Repeated keys up to which a round takes them to the texts; more keys meet the texts in a shuffle.
+#: Repeated keys up to which they are sent to the texts; more keys meet the texts in a shuffle, where
+#: adaptive execution splits a key that many rows have.
 KEYS_SENT = 1_000_000
 
 
@@ -24,11 +25,16 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def sent(keys: DataFrame) -> DataFrame:
+    """``keys``, written once, and marked for broadcast if they are few."""
+    keys = stored(keys)
+    return F.broadcast(keys) if keys.count() <= KEYS_SENT else keys
+
+
 def repeated(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that more than one row has, with ``again`` = true."""
     found = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = stored(found.select(*keys, F.lit(True).alias("again")))
-    return F.broadcast(found) if found.count() <= KEYS_SENT else found
+    return sent(found.select(*keys, F.lit(True).alias("again")))
 
 
 def exact_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -55,7 +61,7 @@ def exact_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     groups = rows.where("__hash is not null").groupBy("__hash").agg(F.count(F.lit(1)).alias("n"), first.alias("first")).where("n > 1")
     # A text that no other shares has a key of its own, so that such rows spread over all tasks.
     keyed = rows.withColumn("__hash", F.coalesce("__hash", F.col("__no").cast("string")))
-    return keyed.join(groups, "__hash", "left").select(
+    return keyed.join(sent(groups), "__hash", "left").select(
         "__row.*",
         F.when(F.col("n").isNull(), ident).otherwise(F.col("first.id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
