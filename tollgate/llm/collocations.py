@@ -17,6 +17,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,12 +75,13 @@ def build(words: list[bytes], phrases: np.ndarray, weights: np.ndarray) -> bytes
     state[alone] = np.arange(len(where) - len(alone), len(where))
     arcs = np.repeat(second[where] - np.cumsum(size[where]) + size[where], size[where]) + np.arange(size[where].sum())
     parts = (one[first], np.diff(np.searchsorted(second, first), append=len(second)), two[second], state, size[where], three[arcs], weights[arcs])
-    return pickle.dumps((names, *map(narrow, parts)))
+    plain = pickle.dumps((names, *map(narrow, parts)))
+    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 
 
 def read(automaton: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Words, phrases and weights of an automaton, as ``build`` takes them."""
-    names, one, seconds, two, state, sizes, three, weights = pickle.loads(automaton)
+    names, one, seconds, two, state, sizes, three, weights = pickle.loads(pa.decompress(automaton[8:], int.from_bytes(automaton[:8]), "zstd"))
     size = sizes[state].astype(np.int64)
     begin = (np.cumsum(sizes, dtype=np.int64) - sizes)[state]
     arcs = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -208,7 +210,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             "a": np.append(weights[often], weights[single].sum()),
         })
 
-    pieces = texts.mapInPandas(shards, "lang string, range int, automaton binary")
+    pieces = texts.mapInPandas(shards, "lang string, range int, automaton binary").repartition(2 * ranges, "lang", "range")
     return pieces.groupBy("lang", "range").applyInPandas(united, "lang string, words int, phrase string, a long")
 
 
