@@ -58,10 +58,14 @@ def test_delimiter_detection(spark):
         ("none", "TXT", ["abc", "def"]),
         ("quoted", "CSV", ['a;b', '"1;x";2', "3;4"]),
         ("json", "JSON", ['{"a": 1}']),
+        ("long_line", "TXT", ["a;" * 40_000, "1;2"]),
     ]
+    # a header may have one column more or less than its rows
+    kinds = {"h_comma": ",", "h_tab": "\t", "h_semi": ";", "h_pipe": "|"}
+    files += [(name + more, "TXT", [head.replace(",", d), *["1,2".replace(",", d)] * 19]) for name, d in kinds.items() for more, head in (("+", "a,b,c"), ("-", "a"))]
     lf, fl = _files(spark, files)
     got = {r.file_id: r.delimiter for r in landed.detect_delimiters(lf, fl).collect()}
-    assert got == {"comma": ",", "semi": ";", "pipe_over_comma": "|", "none": ",", "quoted": ";"}
+    assert got == {"comma": ",", "semi": ";", "pipe_over_comma": "|", "none": ",", "quoted": ";", "long_line": ",", **{name + more: d for name, d in kinds.items() for more in "+-"}}
 
 
 def test_header_check_messages_and_drift(spark):

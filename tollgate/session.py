@@ -120,6 +120,16 @@ def work_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared work folder, removed when the driver's JVM ends."""
+    path = f"{work_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(made)
+    store.deleteOnExit(made)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table of the shared work folder and read back.
 

@@ -16,7 +16,7 @@ from tollgate.session import broadcast_bounded, spread
 
 # Characters of the file head used to decide the delimiter.
 SNIFF_CHARS = 65_536
-# Share of sampled lines that must agree with line 1 for a delimiter to qualify.
+# Share of sampled lines that must hold a delimiter equally often for it to qualify.
 SNIFF_AGREEMENT = 0.9
 # Delimiter candidates in tie-break order.
 DELIMITERS = (",", "\t", ";", "|")
@@ -97,39 +97,28 @@ def delimited_files(landed_files: DataFrame) -> DataFrame:
 def detect_delimiters(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One row per delimited file that has lines: ``file_id, delimiter``.
 
-    Only the head of a file is read: lines whose text ends within the first 64 KiB of the file
-    (lines joined by newlines). A line number bound is applied first, so a very long file costs
-    no more than its head.
+    A delimiter qualifies when nearly all lines hold it equally often, at least once, outside quotes;
+    the header counts like any other line. Only the head of a file is read: lines whose text ends
+    within the first 64 KiB of the file (lines joined by newlines). A line number bound is applied
+    first, so a very long file costs no more than its head.
     """
     files = delimited_files(landed_files).select("file_id")
     head = file_lines.filter(F.col("line_no") <= SNIFF_CHARS + 1).join(files, "file_id", "left_semi")
     w = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = [count_outside_quotes(F.col("line"), F.lit(d)) for d in DELIMITERS]
-    head = head.select(
-        "line_no",
-        "file_id",
-        (F.col("line") != "").alias("nonempty"),
-        (F.sum(F.length("line") + 1).over(w) - 1).alias("_end"),
-        *[c.alias(f"n{i}") for i, c in enumerate(counts)],
-        *[F.first(F.when(F.col("line_no") == 1, c)).over(w).alias(f"f{i}") for i, c in enumerate(counts)],
-    ).filter(F.col("_end") <= SNIFF_CHARS)
-    stats = head.groupBy("file_id").agg(
-        F.count_if("nonempty").alias("lines"),
-        *[F.max(f"f{i}").alias(f"f{i}") for i in range(len(DELIMITERS))],
-        *[F.count_if(F.col("nonempty") & (F.col(f"n{i}") == F.col(f"f{i}"))).alias(f"s{i}") for i in range(len(DELIMITERS))],
-    )
-    # the qualifying candidate with most agreeing lines; ties go to the earlier candidate
-    best = F.lit(None).cast("string")
-    best_n = F.lit(-1)
-    for i, d in enumerate(DELIMITERS):
-        ok = (F.col(f"f{i}") > 0) & (F.col(f"s{i}") >= F.lit(SNIFF_AGREEMENT) * F.col("lines"))
-        better = ok & (F.col(f"s{i}") > best_n)
-        best = F.when(better, F.lit(d)).otherwise(best)
-        best_n = F.when(better, F.col(f"s{i}")).otherwise(best_n)
-    # a file whose first line alone passes the sniffed head has no statistics and falls back too
+    found = F.array(*[count_outside_quotes(F.col("line"), F.lit(d)) for d in DELIMITERS])
+    head = head.select("file_id", (F.sum(F.length("line") + 1).over(w) - 1).alias("_end"), F.when(F.col("line") != "", found).alias("found"))
+    # lines of one file mostly hold the same counts, so few rows are left after the first grouping
+    shapes = head.filter((F.col("_end") <= SNIFF_CHARS) & F.col("found").isNotNull()).groupBy("file_id", "found").agg(F.count(F.lit(1)).alias("n"))
+    lines = shapes.groupBy("file_id").agg(F.sum("n").alias("lines"))
+    times = shapes.select("file_id", "n", F.posexplode("found").alias("i", "times")).filter(F.col("times") > 0)
+    agreeing = times.groupBy("file_id", "i", "times").agg(F.sum("n").alias("n"))
+    ok = agreeing.join(lines, "file_id").filter(F.col("n") >= SNIFF_AGREEMENT * F.col("lines"))
+    # most agreeing lines first, then the earlier candidate
+    best = ok.groupBy("file_id").agg(F.max(F.struct("n", (-F.col("i")).alias("i"))).alias("best"))
+    chosen = F.coalesce(*[F.when(F.col("best.i") == -i, F.lit(d)) for i, d in enumerate(DELIMITERS)], F.lit(","))
+    # a file whose first line alone passes the sniffed head has no candidate and falls back too
     opened = file_lines.filter(F.col("line_no") == 1).select("file_id").distinct().join(files, "file_id", "left_semi")
-    found = stats.select("file_id", best.alias("found"))
-    return opened.join(found, "file_id", "left").select("file_id", F.coalesce("found", F.lit(",")).alias("delimiter"))
+    return opened.join(best, "file_id", "left").select("file_id", chosen.alias("delimiter"))
 
 
 def headers(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions.casting import NUMERIC_TOKENS, TOKENS
+from tollgate.functions.casting import NUMERIC_TOKENS, TOKENS, type_name
 
 # Metadata columns the engine adds to the layer tables; a source column may not use these names.
 STAGING_META = (
@@ -78,6 +78,24 @@ class SpecError(ValueError):
     """A table definition breaks a rule that must hold before any load."""
 
 
+def layer_columns(spec: TableSpec) -> dict[str, list[tuple[str, str]]]:
+    """Columns (name, type) of the table's four layer tables.
+
+    Staging and quarantine hold text as received; production and waiting hold typed values, with the key
+    hash ``nk`` where the table has a natural key. ``run_id`` names the run that wrote a row.
+    """
+    text = [(c.name, "string") for c in spec.columns]
+    typed = [(c.name, type_name(c.token)) for c in spec.columns] + list(PRODUCTION_META)
+    typed += [("nk", "bigint")] if spec.natural_key else []
+    run = [("run_id", "string")]
+    return {
+        "staging": text + list(STAGING_META) + run + [("position", "string"), ("job_id", "string")],
+        "quarantine": text + list(STAGING_META) + [("reason", "string"), ("qbatch_id", "string")] + run,
+        "production": typed + run,
+        "waiting": typed + [("wbatch_id", "string")] + run,
+    }
+
+
 def split_key(text: str | None) -> tuple[str, ...]:
     """Ordered key column names from a comma list."""
     if not text:
