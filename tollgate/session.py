@@ -55,6 +55,12 @@ def path_stamp(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     return content.getFileCount(), content.getLength(), store.getFileStatus(where).getModificationTime()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a single file."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isFile()
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table stored as ``<base>/<name>.parquet``.
 
