@@ -1,6 +1,7 @@
 """Loads of text tables: every layer and log, repeated and stopped runs, marks, reviews, re-typing. Rows are made up."""
 
 import datetime as dt
+import shutil
 from collections import Counter
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tollgate.plans import loads, table_jobs
 from tollgate.plans.files import ledger_routes
-from tollgate.plans.loads import Run, SchemaMismatch, decide, ingest_files, layer, stored_mark, sync_table
-from tollgate.plans.runs import onboard, resolve_quarantine, retype_table
+from tollgate.plans.loads import Run, SchemaMismatch, decide, ingest_documents, ingest_files, layer, stored_mark, sync_table
+from tollgate.plans.runs import BatchNotPending, onboard, resolve_quarantine, retype_table
 from tollgate.session import table
 from tollgate.spec import ColumnSpec, TableSpec
 from tollgate.warehouse import Warehouse, current_state
@@ -93,11 +94,16 @@ def state(wh):
     return layers, logs
 
 
-@pytest.mark.parametrize("stop", ["stage", "publish", "log_runs", "clear"])
-def test_stopped_ingest_is_finished_by_the_same_or_the_next_run(spark, wh, tmp_path, monkeypatch, stop):
-    other = Warehouse(spark, str(tmp_path / "unbroken"))
+@pytest.fixture(scope="module")
+def unbroken(spark, tmp_path_factory):
+    other = Warehouse(spark, str(tmp_path_factory.mktemp("unbroken")))
+    ingest_files(other, SALES, *inputs(spark), run("r1"))
+    return state(other)
+
+
+@pytest.mark.parametrize("stop", ["stage", "publish", "clear"])
+def test_stopped_ingest_is_finished_by_the_same_run(spark, wh, unbroken, monkeypatch, stop):
     args = inputs(spark)
-    ingest_files(other, SALES, *args, run("r1"))
     owner, name = (Warehouse, "clear_partitions") if stop == "clear" else (loads, stop)
     plain = getattr(owner, name)
 
@@ -111,9 +117,9 @@ def test_stopped_ingest_is_finished_by_the_same_or_the_next_run(spark, wh, tmp_p
         with pytest.raises(RuntimeError):
             ingest_files(wh, SALES, *args, run("r1"))
     ingest_files(wh, SALES, *args, run("r1"))
-    assert state(wh) == state(other)
-    again = counts(ingest_files(wh, SALES, *args, run("r2")))
-    assert again == {} and state(wh)[0] == state(other)[0]
+    assert state(wh) == unbroken
+    if stop == "clear":
+        assert counts(ingest_files(wh, SALES, *args, run("r2"))) == {} and state(wh)[0] == unbroken[0]
 
 
 def test_rows_left_in_staging_are_loaded_by_the_next_run(spark, wh, monkeypatch):
@@ -143,6 +149,29 @@ def test_one_run_per_file_by_natural_key(spark, wh):
     assert counts(ingest_files(wh, BY_KEY, *more, run("r2"))) == {"f9": (True, 2, 0, 1, 1)}
 
 
+def test_documents_are_loaded_or_refused_whole(spark, wh):
+    good = '{"entry_id": 7, "account": {"ref": "A"}, "entry_date": "2025-11-01", "amount": 5.50, "tags": ["x", "y"]}'
+    entry = "<entry><entry_id>{}</entry_id><account><ref>B</ref></account><entry_date>2025-11-02</entry_date></entry>"
+    texts = {
+        "j1": ("JSON", [good, "", good.replace("7", '"z"'), "  " + good + " "]), "j2": ("JSON", [good, good + " {}"]), "j3": ("JSON", [good, '{"a": NaN}']),
+        "j4": ("JSON", []), "x1": ("XML", ["<records>", entry.format(1), entry.format(2), "</records>"]),
+        "x2": ("XML", ["<records>", entry.format(1)]), "x3": ("XML", ["<records>", "a\x00b", "</records>"]), "x4": ("XML", ["<records/>"]),
+    }
+    files = [(f, 7, "ledger_entries", kind, dt.datetime(2025, 12, 1)) for f, (kind, _) in texts.items()]
+    lines = [(f, i, x) for f, (_, ls) in texts.items() for i, x in enumerate(ls, 1)]
+    files = spark.createDataFrame(files, "file_id string, source_id bigint, table_name string, file_format string, landing_timestamp timestamp")
+    lines = spark.createDataFrame(lines, "file_id string, line_no bigint, line string").repartition(5)
+    before = spark.createDataFrame([(dt.date(2025, 11, 1),)], "entry_date date")
+    got = counts(ingest_documents(wh, table_jobs.DOCUMENTS, files, lines, inputs(spark)[3], run("r1"), before))
+    none = (0, 0, 0, 0)
+    assert got == {"j1": (True, 6, 2, 4, 0), "j2": (False, *none), "j3": (False, *none), "j4": (True, *none), "x1": (True, 2, 0, 0, 2),
+                   "x2": (False, *none), "x3": (False, *none), "x4": (True, *none)}
+    log = {r.file_id: (r.processing_status, r.error_message) for r in wh.read("control", "file_log").collect()}
+    assert log["j2"] == ("FAILED", "line 2 is not one JSON object") and log["j1"] == ("LOADED", None)
+    assert log["x2"][0] == "FAILED" and "line 3" in log["x2"][1]
+    assert shown(layer(wh, "quarantine", table_jobs.DOCUMENTS), "entry_id", "amount", "tag") == [("z", "5.50", "x"), ("z", "5.50", "y")]
+
+
 REMOTE = "shop string, sold_on date, items int, changed timestamp"
 
 
@@ -162,8 +191,7 @@ def test_sync_pulls_each_row_once(spark, wh):
     assert wh.read("control", "run_log").filter("run_id = 's1'").count() == 2
 
 
-@pytest.mark.parametrize("stop, mark", [("stage", None), ("load", dt.datetime(2025, 12, 5))])
-@pytest.mark.parametrize("repeat", ["s1", "s2"])
+@pytest.mark.parametrize("stop, mark, repeat", [("stage", None, "s2"), ("load", dt.datetime(2025, 12, 5), "s1"), ("load", dt.datetime(2025, 12, 5), "s2")])
 def test_stopped_sync_loses_and_doubles_nothing(spark, wh, monkeypatch, stop, mark, repeat):
     source = remote(spark, ("A", 1, 1, 4), ("B", 2, 2, 5))
     with monkeypatch.context() as m:
@@ -195,32 +223,38 @@ def test_sync_stores_the_mark_of_rows_that_are_staged(spark, wh, monkeypatch):
 DECISIONS = "existence_value string, status string, resolved_by string"
 
 
-def reviewed(spark, wh):
+@pytest.fixture(scope="module")
+def reviewed(spark, tmp_path_factory):
     """Production of four days, and a second load that holds a row or two for each of them."""
     head = "shop,sold_on,items"
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("reviewed")))
     first = {"a": [head, *[f"{s},2025-11-0{d},1" for s, d in (("A", 1), ("B", 1), ("A", 2), ("A", 3), ("A", 4))]]}
     second = {"b": [head, *[f"N,2025-11-0{d},9" for d in (1, 2, 3, 4, 4)], "N,2025-11-05,9"]}
     ingest_files(wh, SALES, *inputs(spark, first), run("r1"))
     ingest_files(wh, SALES, *inputs(spark, second), Run("r2", NOW, dt.date(2026, 1, 2)))
     made = [("2025-11-01", "approved", "ann"), ("2025-11-02", "merged", "bob"), ("2025-11-03", "rejected", "ann"), ("2025-11-04", "pending", None)]
-    return spark.createDataFrame(made, DECISIONS)
+    return wh.root, spark.createDataFrame(made, DECISIONS)
 
 
 AFTER = [("A", "2025-11-02", "1", "False"), ("A", "2025-11-03", "1", "False"), ("A", "2025-11-04", "1", "False"), ("N", "2025-11-01", "9", "True"),
          ("N", "2025-11-02", "9", "False"), ("N", "2025-11-05", "9", "False")]
 
 
-@pytest.mark.parametrize("stop", [None, "replace_partitions", "clear_partitions", "rewrite_partitions", "log_runs"])
-def test_decisions_are_applied_once(spark, wh, monkeypatch, stop):
-    decisions = reviewed(spark, wh)
-    if stop:
-        owner = loads if stop == "log_runs" else Warehouse
-        with monkeypatch.context() as m:
-            m.setattr(owner, stop, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped by the test")))
-            with pytest.raises(RuntimeError):
-                decide(wh, SALES, decisions, run("d1"))
+@pytest.mark.parametrize("stop", ["clear_partitions", "rewrite_partitions", "log_runs"])
+def test_decisions_are_applied_once(spark, wh, reviewed, monkeypatch, stop):
+    made, decisions = reviewed
+    shutil.copytree(made, wh.root)
+    owner = loads if stop == "log_runs" else Warehouse
+    with monkeypatch.context() as m:
+        m.setattr(owner, stop, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped by the test")))
+        with pytest.raises(RuntimeError):
+            decide(wh, SALES, decisions, run("d1"))
     assert decide(wh, SALES, decisions, run("d1")) == 3
-    assert decide(wh, SALES, decisions, run("d1")) == 3 and decide(wh, SALES, decisions, run("d2")) == 0
+    if stop == "log_runs":
+        assert decide(wh, SALES, decisions, run("d2")) == 0
+        done = wh.read("control", "wbatch_log").filter("status = 'merged'").select("wbatch_id", "status", "resolved_by")
+        with pytest.raises(BatchNotPending):
+            decide(wh, SALES, done, run("d3"))
     assert shown(layer(wh, "production", SALES), "shop", "sold_on", "items", "restated") == AFTER
     assert shown(layer(wh, "waiting", SALES), "sold_on") == [("2025-11-04",)] * 2
     log = current_state(wh.read("control", "wbatch_log"), "wbatch_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tollgate.clock import LOAD_DATE, NOW, ts_literal
 from tollgate.functions.casting import cast_to, valid_as
-from tollgate.operators.route import key_hash, route_existence
+from tollgate.operators.route import route_existence
 from tollgate.operators.validate import reject_reason, typed_columns
 from tollgate.session import table
 from tollgate.sources import landed
@@ -268,31 +268,6 @@ def ledger_routes(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -
     return route_existence(typed, prod, "entry_date", reason="reason")
 
 
-def ledger_file_ingest(spark: SparkSession, base: str, load_date: date = LOAD_DATE) -> DataFrame:
-    """Per ledger file of the run: header verdict and rows read, quarantined, held and loaded."""
-    files = table_checks(spark, base, "ledger_entries")[2].select("file_id", "header_ok")
-    r = ledger_routes(spark, base, load_date)
-    counts = r.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("route") == "quarantine").alias("rows_quarantined"),
-        F.count_if(F.col("route") == "waiting").alias("rows_to_waiting"),
-        F.count_if(F.col("route") == "production").alias("rows_to_production"),
-    )
-    j = files.join(counts, "file_id", "left")
-
-    def z(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-
-    return j.select(
-        "file_id",
-        F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
-        z("rows_read"),
-        z("rows_quarantined"),
-        z("rows_to_waiting"),
-        z("rows_to_production"),
-    )
-
-
 def held_ledger_rows(spark: SparkSession, base: str) -> DataFrame:
     return ledger_routes(spark, base).filter(F.col("route") == "waiting")
 
@@ -311,45 +286,6 @@ def stock_snapshot_ingest(spark: SparkSession, base: str, load_date: date = LOAD
     return rows.select("depot_code", "sku", "on_hand", "counted_at", "load_date")
 
 
-def shipment_key_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Per shipment file, one run each in landing order: rows read, quarantined, held, loaded.
-
-    A good row is held when its composite key (NULL-safe) was written to production by an earlier
-    run. Production keys only grow, so a key is in production before run k exactly when a good row
-    with that key occurs in an earlier file; the result is therefore one grouped pass (first file
-    per key) instead of one job per file.
-    """
-    spec, rows = classified_rows(spark, base, "shipments")
-    keys = list(spec.natural_key) or ["depot_code", "ship_ref"]
-    lf = table(spark, base, "landed_files").select("file_id", "landing_timestamp")
-    # one pass over the rows: counts per (file, key, good/bad); everything below is on that
-    per = (
-        rows.join(lf, "file_id")
-        .groupBy("file_id", "landing_timestamp", *keys, F.col("reason").isNull().alias("good"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    order = F.struct("landing_timestamp", "file_id")
-    first = per.filter("good").groupBy(*keys).agg(F.min(order).alias("_first"))
-    fk = first.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_first")
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_f_{k}"))
-        cond = c if cond is None else cond & c
-    routed = per.join(fk, cond & F.col("good"), "left")
-    later = F.col("good") & (order > F.col("_first"))
-    return routed.groupBy("file_id").agg(
-        F.sum("n").cast("bigint").alias("rows_read"),
-        F.sum(F.when(~F.col("good"), F.col("n")).otherwise(0)).cast("bigint").alias("rows_quarantined"),
-        F.sum(F.when(later, F.col("n")).otherwise(0)).cast("bigint").alias("rows_to_waiting"),
-        F.sum(F.when(F.col("good") & ~later, F.col("n")).otherwise(0)).cast("bigint").alias("rows_to_production"),
-    )
-
-
-def shipment_nk(keys: list[str]) -> F.Column:
-    """Key hash column carried by shipment production rows."""
-    return key_hash(keys)
-
-
 def json_flatten(spark: SparkSession, base: str) -> DataFrame:
     """Flatten landed JSON-lines ledger files."""
     return landed.json_flatten(*_inputs(spark, base))

@@ -14,14 +14,30 @@ from pyspark.sql import functions as F
 from tollgate.clock import LOAD_DATE, NOW
 from tollgate.functions.casting import cast_to
 from tollgate.plans.files import table_specs
-from tollgate.plans.loads import Run, decide, ingest_files, layer, sync_table
+from tollgate.plans.loads import Run, decide, ingest_documents, ingest_files, layer, sync_table
 from tollgate.session import scratch_folder, table
-from tollgate.spec import TableSpec, layer_columns
+from tollgate.spec import ColumnSpec, TableSpec, layer_columns
 from tollgate.warehouse import Warehouse
 
 #: Mark up to which the ledger's production is loaded, and the source it comes from.
 LEDGER_MARK, LEDGER_SOURCE = datetime(2025, 12, 20), 117
 
+#: Ledger records of JSON and XML files, flattened to one row per tag.
+DOCUMENTS = TableSpec(
+    "ledger_documents",
+    (
+        ColumnSpec("entry_id", "bigint", False, 1),
+        ColumnSpec("account_ref", "text", False, 2),
+        ColumnSpec("account_branch", "text", True, 3),
+        ColumnSpec("amount", "numeric", True, 4),
+        ColumnSpec("entry_date", "date", False, 5),
+        ColumnSpec("status", "text", True, 6),
+        ColumnSpec("qty", "nonneg_int", True, 7),
+        ColumnSpec("tag", "text", True, 8),
+    ),
+    existence_column="entry_date",
+)
+
 
 def shared_spec(spark: SparkSession, base: str, table_name: str) -> TableSpec:
     """The definition of a table whose sources agree on its columns."""
@@ -50,6 +66,14 @@ def shipment_key_ingest(spark: SparkSession, base: str, load_date: date = LOAD_D
     return files.filter("header_ok").drop("header_ok")
 
 
+def nested_file_ingest(spark: SparkSession, base: str, load_date: date = LOAD_DATE, now: datetime = NOW) -> DataFrame:
+    """Load every landed JSON and XML ledger file, refusing malformed ones whole."""
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    files = table(spark, base, "landed_files").filter(F.col("table_name") == "ledger_entries")
+    others = table(spark, base, "file_lines"), table(spark, base, "table_registry")
+    return ingest_documents(wh, DOCUMENTS, files, *others, Run("ledger-documents", now, load_date), outside=table(spark, base, "ledger_prod"))
+
+
 def remote_table_sync(spark: SparkSession, base: str, mark: datetime = LEDGER_MARK, now: datetime = NOW) -> DataFrame:
     """Pull what is new in the remote ledger, load it, and count by entry date where the rows went."""
     wh = Warehouse(spark, scratch_folder(spark, "warehouse"))

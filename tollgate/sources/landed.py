@@ -9,6 +9,11 @@ lines are; per-file facts (delimiter, header) are small tables joined back by fi
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -282,8 +287,40 @@ def number_within(df: DataFrame, part: str, order: list[str], name: str, block_c
     )
 
 
-# Shape of a ledger record in JSON lines and in XML.
-JSON_LEDGER_FIELDS = ("entry_id", "amount", "entry_date", "status", "qty")
+JSON_RECORD = (
+    "ok boolean, entry_id string, account_ref string, account_branch string, amount string, entry_date string, "
+    "status string, qty string, tags array<string>"
+)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON value")
+
+
+def _text(value) -> str | None:
+    """A JSON value as text: strings and numbers as written, null as None."""
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def json_records(lines: pd.Series) -> pd.DataFrame:
+    """Fields of a ledger record; ``ok`` is false for a line that is not exactly one object."""
+    rows = []
+    for line in lines:
+        try:
+            found = json.loads(line, parse_float=str, parse_int=str, parse_constant=_refuse)
+        except (ValueError, RecursionError):
+            found = None
+        ok = isinstance(found, dict)
+        found = found if ok else {}
+        account = found.get("account")
+        account = account if isinstance(account, dict) else {}
+        tags = found.get("tags")
+        named = [_text(found.get(c)) for c in ("amount", "entry_date", "status", "qty")]
+        rows.append((ok, _text(found.get("entry_id")), _text(account.get("ref")), _text(account.get("branch")), *named,
+                     [_text(t) for t in tags] if isinstance(tags, list) else None))
+    return pd.DataFrame(rows, columns=[f.split()[0] for f in JSON_RECORD.split(", ")])
 
 
 def json_flatten(landed_files: DataFrame, file_lines: DataFrame, table_name: str = "ledger_entries") -> DataFrame:
@@ -291,36 +328,43 @@ def json_flatten(landed_files: DataFrame, file_lines: DataFrame, table_name: str
     array becomes one row per element (one row with NULL when empty or absent)."""
     files = landed_files.filter((F.col("file_format") == "JSON") & (F.col("table_name") == table_name)).select("file_id")
     lines = file_lines.join(files, "file_id", "left_semi").filter(F.trim("line") != "")
-    v = F.try_parse_json("line")
-    d = lines.select("file_id", "line_no", v.alias("v"))
-    is_obj = F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
+    flat = lines.select("file_id", "line_no", F.pandas_udf(json_records, JSON_RECORD)("line").alias("r"))
+    fields = ("entry_id", "account_ref", "account_branch", "amount", "entry_date", "status", "qty")
+    return flat.select("file_id", "line_no", *[f"r.{c}" for c in fields], F.explode_outer("r.tags").alias("tag"), (~F.col("r.ok")).alias("parse_error"))
 
-    def get(path: str, typ: str = "string") -> Column:
-        return F.when(is_obj, F.try_variant_get("v", path, typ))
 
-    flat = d.select(
-        "file_id",
-        "line_no",
-        *[get(f"$.{f}").alias(f) for f in ("entry_id",)],
-        get("$.account.ref").alias("account_ref"),
-        get("$.account.branch").alias("account_branch"),
-        *[get(f"$.{f}").alias(f) for f in ("amount", "entry_date", "status", "qty")],
-        get("$.tags", "array<string>").alias("tags"),
-        (~is_obj).alias("parse_error"),
-    )
-    return flat.select(
-        "file_id",
-        "line_no",
-        "entry_id",
-        "account_ref",
-        "account_branch",
-        "amount",
-        "entry_date",
-        "status",
-        "qty",
-        F.explode_outer("tags").alias("tag"),
-        "parse_error",
-    )
+def xml_faults(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """``file_id, message`` of XML files that are not well-formed, with the place of the fault.
+
+    Each file's lines go through one parser in order; only the parser's state is kept between lines.
+    """
+    files = landed_files.filter(F.col("file_format") == "XML").select("file_id")
+    lines = file_lines.join(files, "file_id", "left_semi").select("file_id", "line_no", "line")
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, parser, fault = None, None, None
+
+        def feed(text: str, last: bool) -> str | None:
+            try:
+                parser.Parse(text, last)
+            except expat.ExpatError as e:
+                return f"not well-formed XML: {e}"
+
+        def closed() -> Iterator[pd.DataFrame]:
+            message = fault or (feed("", True) if parser else None)
+            if message:
+                yield pd.DataFrame({"file_id": [name], "message": [message]})
+
+        for batch in batches:
+            for file_id, line in zip(batch["file_id"], batch["line"]):
+                if file_id != name:
+                    yield from closed()
+                    name, parser, fault = file_id, expat.ParserCreate("utf-8"), None
+                fault = fault or feed(line + "\n", False)
+        yield from closed()
+
+    ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    return ordered.mapInPandas(check, "file_id string, message string")
 
 
 def xml_records(lines: DataFrame, element: str) -> DataFrame:
