@@ -23,8 +23,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without the passages of lines that occur before."""
-    cut = line_dedup.remove_repeated_chunks(docs)
+    """Documents without the passages of lines that occur before; one that loses all its words goes."""
+    cut = line_dedup.remove_repeated_chunks(docs.withColumn("__worded", word_count(F.col("text")) > 0))
+    cut = cut.where(~F.col("__worded") | (word_count(F.col("text")) > 0))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     docs = stored(documents(spark, base).select("doc_id", "source", word_count(F.col("text")).alias("size")))
     mixed = mixing.mix_sources(docs, "size")
     taken = (F.col("repeats") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken)
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
