@@ -608,6 +608,27 @@ def freshness_sla(spark: SparkSession, base: str, now: datetime = NOW) -> DataFr
     return freshness(spark, base, now)
 
 
+def sla_adherence(spark: SparkSession, base: str, now: datetime = NOW) -> DataFrame:
+    """Every load of each pipeline against its freshness limit, the awaited one last, with the share on time so far.
+
+    A load is expected within the limit after the one before it, so the first one has no expectation.
+    """
+    limits = table(spark, base, "table_registry").filter("max_delay_minutes is not null").select(*PIPE, "max_delay_minutes")
+    done = table(spark, base, "run_log").filter("stage = 'PRODUCTION' and status = 'success' and ended_at is not null")
+    done = done.select(*PIPE, F.col("ended_at").cast("timestamp").alias("completed_at")).distinct()
+    loads = limits.join(done, PIPE).union(limits.withColumn("completed_at", F.lit(None).cast("timestamp")))
+    order = Window.partitionBy(*PIPE).orderBy(F.col("completed_at").asc_nulls_last())
+    expected = F.lag("completed_at").over(order) + F.make_dt_interval(mins=F.col("max_delay_minutes"))
+    rows = loads.withColumn("load_no", F.row_number().over(order).cast("bigint")).withColumn("expected_at", expected)
+    overdue = F.when((F.col("expected_at") < _ts(now)) | (F.col("load_no") == 1), True)
+    breach = F.when(F.col("completed_at").isNull(), overdue).otherwise(F.col("completed_at") > F.col("expected_at"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_time = F.count_if(~F.col("breach")).over(so_far) * 100.0 / F.nullif(F.count("breach").over(so_far), F.lit(0))
+    return rows.withColumn("breach", breach).select(
+        *PIPE, "load_no", "completed_at", "expected_at", "breach", on_time.cast("double").alias("adherence_pct")
+    )
+
+
 def alert_rules(spark: SparkSession, base: str, now: datetime = NOW, day: date = TODAY) -> DataFrame:
     """Rule breaches per pipeline: failure, freshness, quarantine spike and waiting backlog."""
     reg = table(spark, base, "table_registry").select(*PIPE, "max_delay_minutes")

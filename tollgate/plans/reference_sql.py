@@ -163,6 +163,20 @@ SELECT t.source_id, t.table_name, t.max_delay_minutes, ok.last_ok,
 FROM table_registry t LEFT JOIN ok USING (source_id, table_name) WHERE t.max_delay_minutes IS NOT NULL
 """
 
+SLA_ADHERENCE_SQL = """
+WITH p AS (SELECT source_id, table_name, max_delay_minutes FROM table_registry WHERE max_delay_minutes IS NOT NULL),
+l AS (SELECT DISTINCT p.*, r.ended_at AS completed_at FROM p JOIN run_log r USING (source_id, table_name)
+      WHERE r.stage = 'PRODUCTION' AND r.status = 'success' AND r.ended_at IS NOT NULL
+      UNION ALL SELECT *, NULL FROM p),
+e AS (SELECT *, row_number() OVER w AS load_no, lag(completed_at) OVER w + to_minutes(max_delay_minutes) AS expected_at
+      FROM l WINDOW w AS (PARTITION BY source_id, table_name ORDER BY completed_at NULLS LAST)),
+b AS (SELECT *, CASE WHEN completed_at IS NOT NULL THEN completed_at > expected_at
+                     WHEN load_no = 1 OR expected_at < TIMESTAMP '2026-01-01 00:00:00' THEN true END AS breach FROM e)
+SELECT source_id, table_name, load_no, completed_at, expected_at, breach,
+       100.0 * count(*) FILTER (WHERE NOT breach) OVER w / nullif(count(breach) OVER w, 0) AS adherence_pct
+FROM b WINDOW w AS (PARTITION BY source_id, table_name ORDER BY load_no)
+"""
+
 INBOX_EXTRACT_SQL = """
 SELECT i.id, i.entity_id, i.window_start, i.window_end, i.measure, i.unit, i.confidence, i.batch_id,
        s.source_slug AS source_system, DATE '2026-01-01' AS load_date

@@ -304,16 +304,21 @@ def _text(value) -> str | None:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
+def parsed_object(text: str) -> dict | None:
+    """The JSON object that is all of ``text``, its numbers as written; None for any other text."""
+    try:
+        found = json.loads(text, parse_float=str, parse_int=str, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
 def json_records(lines: pd.Series) -> pd.DataFrame:
     """Fields of a ledger record; ``ok`` is false for a line that is not exactly one object."""
     rows = []
     for line in lines:
-        try:
-            found = json.loads(line, parse_float=str, parse_int=str, parse_constant=_refuse)
-        except (ValueError, RecursionError):
-            found = None
-        ok = isinstance(found, dict)
-        found = found if ok else {}
+        found = parsed_object(line)
+        ok, found = found is not None, found or {}
         account = found.get("account")
         account = account if isinstance(account, dict) else {}
         tags = found.get("tags")
