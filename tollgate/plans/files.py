@@ -101,17 +101,17 @@ def infer_types(spark: SparkSession, base: str) -> DataFrame:
     holds = [F.bool_and(valid_as(F.col("v"), t)).alias(t) for t in INFERENCE_ORDER]
     nonblank = F.col("v").isNotNull() & (F.trim("v") != "")
     g = vals.groupBy("table_name", (F.col("pos") + 1).alias("ordinal")).agg(F.count_if(nonblank).alias("n_values"), *holds)
-    token = F.when(F.col("n_values") == 0, F.lit("text"))
+    token = F.when(F.coalesce("n_values", F.lit(0)) == 0, F.lit("text"))
     for t in INFERENCE_ORDER:
         token = token.when(F.col(t), F.lit(t))
     token = token.otherwise(F.lit("text"))
     h = landed.headers(lf, fl).join(lf.select("file_id", "table_name"), "file_id")
-    first = h.groupBy("table_name").agg(F.min_by("header", "file_id").alias("header"))
-    names = first.select("table_name", F.posexplode("header").alias("pos", "column_name")).select(
-        "table_name", (F.col("pos") + 1).alias("ordinal"), "column_name"
-    )
-    return g.join(names, ["table_name", "ordinal"], "left").select(
-        "table_name", F.col("ordinal").cast("int").alias("ordinal"), "column_name", token.alias("token"), "n_values"
+    heads = h.select("table_name", "file_id", F.posexplode("header").alias("pos", "name"))
+    names = heads.groupBy("table_name", (F.col("pos") + 1).alias("ordinal")).agg(F.min_by("name", "file_id").alias("column_name"))
+    # a column that no row reaches has no values, and is text
+    return names.join(g, ["table_name", "ordinal"], "left").select(
+        "table_name", F.col("ordinal").cast("int").alias("ordinal"), "column_name", token.alias("token"),
+        F.coalesce("n_values", F.lit(0)).alias("n_values"),
     )
 
 
