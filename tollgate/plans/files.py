@@ -135,7 +135,7 @@ _CHECKS: dict[tuple, tuple[tuple, tuple[DataFrame, DataFrame, DataFrame]]] = {}
 
 
 def table_checks(spark: SparkSession, base: str, table_name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Landed files of one table, their lines, and the header check of its delimited files.
+    """Landed files of one table, the lines of all files, and the header check of its delimited files.
 
     Built once per set of input reads, so a job that needs the check in several branches (the
     verdict per file and the rows of the passing files) plans one header check, not two.
@@ -146,8 +146,8 @@ def table_checks(spark: SparkSession, base: str, table_name: str) -> tuple[DataF
     key = (*map(id, reads), table_name)
     hit = _CHECKS.get(key)
     if hit is None or any(a is not b for a, b in zip(hit[0], reads)):
+        # the header check and the rows join the lines by file, so lines of other tables drop out there
         lf = lf.filter(F.col("table_name") == table_name)
-        fl = fl.join(lf.select("file_id"), "file_id", "left_semi")
         hit = (reads, (lf, fl, landed.check_headers(lf, fl, registry)))
         _CHECKS[key] = hit
     return hit[1]
