@@ -101,7 +101,7 @@ def route_settled(
     today,
     eligible=None,
 ) -> DataFrame:
-    """Add ``route`` (production | waiting) and ``upsert`` under the settled-window policy.
+    """Add ``route`` (production | waiting), ``upsert`` and ``winner`` under the settled-window policy.
 
     The winner of a key is the row with the largest ``order`` values (then largest ``row_id``).
     Winners are found by a grouped max, combined map-side, so a key holding a large share of the
@@ -134,9 +134,11 @@ def route_settled(
     )
     routed = good.join(winners, on=row_id, how="left")
     loser = F.lit("waiting") if eligible is None else F.when(eligible, F.lit("waiting"))
-    return routed.withColumn("route", F.coalesce(F.col("_wroute"), loser)).withColumn(
-        "upsert", F.coalesce(F.col("_upsert"), F.lit(False))
-    ).drop("_wroute", "_upsert")
+    return routed.withColumns({
+        "route": F.coalesce(F.col("_wroute"), loser),
+        "upsert": F.coalesce(F.col("_upsert"), F.lit(False)),
+        "winner": F.col("_wroute").isNotNull(),
+    }).drop("_wroute", "_upsert")
 
 
 def batch_id_for(run_id, label) -> F.Column:
