@@ -262,6 +262,34 @@ def test_piece_ids_equal_the_library_and_decode(spark, model_file):
     assert not checked[901].c.exact
 
 
+def test_unigram_ids_equal_the_library(spark, model_file, tmp_path):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    # a small unigram model made up for the test: pieces of the given file with other scores
+    rnd = random.Random(12)
+    with open(model_file, "rb") as f:
+        proto = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    kept = [p for i, p in enumerate(proto.pieces) if i < 259 or set(p.piece) <= set("▁abcdeinrst")]
+    for p in kept[259:]:
+        p.score = -rnd.uniform(2, 14)
+    kept = [sentencepiece_model_pb2.ModelProto.SentencePiece.FromString(p.SerializeToString()) for p in kept]
+    del proto.pieces[:]
+    proto.pieces.extend(kept)
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    path = str(tmp_path / "unigram.model")
+    with open(path, "wb") as f:
+        f.write(proto.SerializeToString())
+
+    texts = ["", " ", "   a  b ", "é漢字é", "\n\n a\nb", "stern" * 500]
+    texts += ["".join(rnd.choice("abcdeinrst   zé漢\n") for _ in range(rnd.randrange(80))) for _ in range(400)]
+    model = pieces.Pieces(spark, path)
+    coded = frame(spark, [*enumerate(texts)]).withColumn("ids", model.encode(F.col("text")))
+    got = by_id(coded.withColumn("back", model.decode(F.col("ids"))))
+    assert [list(got[i].ids) for i in range(len(texts))] == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    assert [got[i].back for i in range(len(texts))] == texts
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path):
     import corpus_pipeline
 

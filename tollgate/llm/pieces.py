@@ -7,6 +7,9 @@ depth-first order of their trie, so the states of a common prefix are computed o
 The state of a prefix is the last piece of its encoding. A pair model merges pieces by rank, and every
 prefix has exactly one last piece that its predecessor's state accepts, so this one forward pass gives
 the ids that merging pair by pair gives, without a search over whole words.
+
+A unigram model scores its pieces instead. There a prefix also keeps the best sum of scores that reaches its
+end, and its last piece is the one that gives this sum.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
 #: A marked word, the start of a line, or a line end.
@@ -31,6 +35,8 @@ BLOCK_CHARS = 2_000_000
 REMEMBERED = 250_000
 #: Bytes of texts that Spark hands to a worker at once.
 BATCH_BYTES = 8 << 20
+#: What a character without a piece costs in a unigram model, below its lowest score.
+UNKNOWN_PENALTY = 10.0
 
 
 class Vocabulary:
@@ -53,6 +59,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
+        """Vocabulary of a model file, for the way in which this kind of model chooses its pieces."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         if model.normalize(" a  ﬁ ") != f"{MARK}{MARK}a{MARK}{MARK}ﬁ{MARK}":
             raise ValueError(f"{path}: only models that leave texts unchanged are supported")
@@ -63,7 +70,14 @@ class Vocabulary:
         plain = [not s and b < 0 for s, b in zip(special, as_bytes)]
         if any(MARK in p.lstrip(MARK) or "\n" in p for p, own in zip(pieces, plain) if own):
             raise ValueError(f"{path}: has pieces that cross words or lines")
-        return cls(pieces, [model.get_score(i) for i in every], plain, as_bytes)
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        kinds = {proto.trainer_spec.BPE: cls, proto.trainer_spec.UNIGRAM: ScoredVocabulary}
+        kind = kinds.get(proto.trainer_spec.model_type)
+        if kind is None or max(as_bytes) < 0:
+            raise ValueError(f"{path}: only pair-merging and unigram models with byte pieces are supported")
+        if kind is ScoredVocabulary and any(p.type == p.USER_DEFINED for p in proto.pieces):
+            raise ValueError(f"{path}: unigram models with user-defined pieces are not supported")
+        return kind(pieces, [model.get_score(i) for i in every], plain, as_bytes)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-ranked neighbours, leftmost first."""
@@ -114,19 +128,23 @@ class Vocabulary:
                         raise AssertionError(f"no piece ends at {end} of {word[:80]!r}")
                 states.append(piece)
                 after.append(followers.setdefault(piece, {}))
-            found, at = array("i"), len(word)
-            while at:
-                piece = states[at]
-                at -= len(piece)
-                if piece in ids:
-                    found.append(ids[piece])
-                else:
-                    found.extend([self.byte_ids[b] for b in reversed(piece.encode())])
-            found.reverse()
-            out[word] = found.tobytes()
+            out[word] = self.ids_of(states)
             previous = word
         return out
 
+    def ids_of(self, states: list[str]) -> bytes:
+        """Ids of the word whose prefixes have these last pieces."""
+        found, at = array("i"), len(states) - 1
+        while at:
+            piece = states[at]
+            at -= len(piece)
+            if piece in self.ids:
+                found.append(self.ids[piece])
+            else:
+                found.extend([self.byte_ids[b] for b in reversed(piece.encode())])
+        found.reverse()
+        return found.tobytes()
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of each text; None for None."""
         split = [None if t is None else marked_words(t) for t in texts]
@@ -146,6 +164,33 @@ class Vocabulary:
         return text[1:] if text[:1] == " " else text
 
 
+class ScoredVocabulary(Vocabulary):
+    """Pieces of a unigram model: the encoding of a word has the largest sum of scores."""
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each of the sorted distinct ``words``; of equal sums the one with the longer last piece counts."""
+        scores, ends = self.scores, self.ends
+        unknown = min(scores.values()) - UNKNOWN_PENALTY
+        states, sums = [""], [0.0]
+        out, previous = {}, ""
+        for word in words:
+            shared = len(os.path.commonprefix((previous, word)))
+            del states[shared + 1 :], sums[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                last, start = word[end - 1], end - 1
+                best = sums[start] + scores.get(last, unknown)
+                while start and word[start - 1 : end] in ends:
+                    start -= 1
+                    score = scores.get(word[start:end])
+                    if score is not None and sums[start] + score >= best:
+                        best, last = sums[start] + score, word[start:end]
+                states.append(last)
+                sums.append(best)
+            out[word] = self.ids_of(states)
+            previous = word
+        return out
+
+
 def marked_words(text: str) -> list[str]:
     """``text`` with a mark for every space and one before it, cut before each run of marks and around line ends."""
     return WORD.findall(MARK + text.replace(" ", MARK)) if text else []
