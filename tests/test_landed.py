@@ -5,6 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from tollgate.plans import files
 from tollgate.sources import landed
 
 LINES = [
@@ -172,3 +173,10 @@ def test_xml_records_over_several_lines(spark, monkeypatch):
         ("x", 5, "5", None, None),
         ("y", 1, "6", None, None),
     ]
+
+
+def test_drift_reads_the_headers_once(spark, sf0001):
+    def windows(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+    assert windows(files.schema_drift(spark, sf0001)) == windows(files.checked_headers(spark, sf0001)) > 0
