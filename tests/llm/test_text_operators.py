@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tollgate.llm import fingerprints, line_dedup, mixing, near_dedup, neighbours, pieces, quality, suffix_dedup, toxicity, url_filter
-from tollgate.llm.common import word_count
+from tollgate.llm.common import in_parts, word_count
 
 DOCS = "doc_id bigint, text string"
 WORDS = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "inlet", "jetty"]
@@ -26,7 +27,9 @@ def by_id(df):
     return {r.doc_id: r for r in df.collect()}
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("frequent", [suffix_dedup.FREQUENT, 3])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", frequent)
     rnd = random.Random(1)
     shared = [prose(rnd, 14), prose(rnd, 8), "é" * 40, "x" * 300]
     rows = [(i, " ".join(rnd.choice([prose(rnd, 9), rnd.choice(shared)]) for _ in range(6))) for i in range(40)]
@@ -56,6 +59,18 @@ def test_anchors_of_a_text_longer_than_a_slice(monkeypatch):
     assert set(zip(*(x.tolist() for x in suffix_dedup.anchors(text)[:2]))) == whole
 
 
+def test_texts_are_read_in_bounded_parts():
+    rnd = random.Random(5)
+    texts = [prose(rnd, 60).encode() for _ in range(100)]
+    docs = pd.DataFrame({"row": range(100), "text": texts})
+    parts = list(in_parts([docs], 5000))
+    assert pd.concat(parts).equals(docs)
+    assert max(p["text"].str.len().sum() for p in parts) < 5000 + max(map(len, texts))
+    leads = pd.concat(suffix_dedup.mark_leads(iter(parts)))
+    found = {(r.row, r.at) for r in leads[leads["state"] != 1].itertuples()}
+    assert found == {(i, at) for i, t in enumerate(texts) for at in suffix_dedup.anchors(t)[1].tolist()}
+
+
 def test_quality_model_tells_shouting_from_prose(spark):
     rnd = random.Random(3)
     good = [prose(rnd, 60) for _ in range(300)]

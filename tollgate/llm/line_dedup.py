@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import without
+from tollgate.llm.common import in_parts, without
 from tollgate.session import stored
 
 #: A passage of more words than this is removed when it repeats, even if it is a single line.
@@ -107,7 +107,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [windows(parts(text))[2].view(np.int64) for text in batch["text"]]
             if found:
                 sizes = [len(x) for x in found]
@@ -115,7 +115,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"hash": np.concatenate(found), "row": np.repeat(batch["row"].to_numpy(), sizes), "number": number})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = []
             for doc_id, key, text, wanted in zip(batch["doc_id"], batch["row"], batch["text"], batch["wanted"]):
                 cut = parts(text)
