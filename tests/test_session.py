@@ -1,5 +1,6 @@
 """Session helpers: the size-checked broadcast of small fact tables and the spread of few-split scans."""
 
+import pandas as pd
 import pytest
 
 from tollgate import session
@@ -55,3 +56,25 @@ def test_spread_keeps_many_splits_and_spreads_few(spark):
     few = spark.range(0, 1000, numPartitions=1)
     assert spread(few, "id").rdd.getNumPartitions() == cores
     assert sorted(r.id for r in spread(few, "id").collect()) == list(range(1000))
+
+
+def test_workers_get_long_texts_in_bounded_batches(spark):
+    def measured(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [int(batch["text"].str.len().sum())]})
+
+    old = spark.conf.get(session.BATCH_LIMIT, None)
+    try:
+        spark.conf.unset(session.BATCH_LIMIT)
+        session.bound_batches(spark)
+        texts = spark.range(0, 1500, 1, 1).selectExpr("repeat('x', 10000) as text")
+        sizes = [r.n for r in texts.mapInPandas(measured, "n long").collect()]
+        assert sum(sizes) == 15_000_000 and max(sizes) <= session.BATCH_BYTES + 10_000
+        spark.conf.set(session.BATCH_LIMIT, "1m")
+        session.bound_batches(spark)
+        assert spark.conf.get(session.BATCH_LIMIT) == "1m"
+    finally:
+        if old is None:
+            spark.conf.unset(session.BATCH_LIMIT)
+        else:
+            spark.conf.set(session.BATCH_LIMIT, old)
