@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on small documents made up for the tests."""
 
 import corpus_pipeline
+from tollgate import session
+from tollgate.llm import line_dedup
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -13,3 +15,9 @@ def test_documents_emptied_by_repeated_passages_go(spark):
     assert sorted(left) == [0, 2, 3, 4, 5, 6]
     assert left[0].text == passage and left[2].text.strip() == "Words of its own come first in this one."
     assert left[2].n_chars == len(left[2].text) and left[6].text == "A clean document."
+
+
+def test_passages_are_read_in_bounded_batches(spark):
+    spark.conf.unset(session.BATCH_LIMIT)
+    line_dedup.remove_repeated_chunks(spark.createDataFrame([(1, "One line.")], "doc_id bigint, text string"))
+    assert spark.conf.get(session.BATCH_LIMIT) == str(session.BATCH_BYTES)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.common import in_parts, without
-from tollgate.session import stored
+from tollgate.session import bound_batches, stored
 
 #: A passage of more words than this is removed when it repeats, even if it is a single line.
 MIN_WORDS = 50
@@ -103,6 +103,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     equal id and text are one document: they lose the same passages. Null texts stay null, and a text
     that goes as a whole is empty. Columns of ``docs`` named like a result column are replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = without(docs, ["n_lines", "n_removed", "n_chunks_removed"])
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
 
