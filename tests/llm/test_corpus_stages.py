@@ -21,3 +21,9 @@ def test_passages_are_read_in_bounded_batches(spark):
     spark.conf.unset(session.BATCH_LIMIT)
     line_dedup.remove_repeated_chunks(spark.createDataFrame([(1, "One line.")], "doc_id bigint, text string"))
     assert spark.conf.get(session.BATCH_LIMIT) == str(session.BATCH_BYTES)
+
+
+def test_passages_are_cut_once_although_emptied_documents_are_filtered(spark):
+    docs = spark.createDataFrame([(1, "One line.", "en", "web", 9)], COLUMNS)
+    plan = corpus_pipeline.new_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

@@ -142,6 +142,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "row").agg(F.collect_set(F.array("begin", "end")).alias("repeated"))
     )
 
+    # Marked as not deterministic, or a caller's filter on the result would cut every text once more, in further workers.
     @F.pandas_udf("text string, n_lines int, n_removed int, n_chunks_removed int")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
@@ -153,7 +154,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("__row", row).alias("own")
     same = F.col("own.__row").eqNullSafe(F.col("other.row")) & F.col("own.doc_id").eqNullSafe(F.col("other.doc_id"))
     joined = keyed.join(repeated.alias("other"), same, "left").select(*[F.col(f"own.`{c}`") for c in docs.columns], "repeated")
-    done = joined.withColumn("__cut", cut("text", "repeated"))
+    done = joined.withColumn("__cut", cut.asNondeterministic()("text", "repeated"))
     return done.select(
         *[F.col("__cut.text").alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in docs.columns],
         "__cut.n_lines",

@@ -176,7 +176,9 @@ def compare_cell(part: pd.DataFrame, percent: int) -> pd.DataFrame:
         at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
         both = np.bincount(owners[at], minlength=len(sets))
         near = np.flatnonzero(100 * both >= percent * (len(own) + sizes - both))
-        out += [(key, keys[i]) for i in near if theirs[i] != component]
+        # One link joins two components, however many of their documents are similar.
+        joined = {theirs[i]: keys[i] for i in near if theirs[i] != component}
+        out += [(key, other) for other in joined.values()]
     return pd.DataFrame(out, columns=["a", "b"])
 
 

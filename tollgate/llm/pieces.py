@@ -34,7 +34,7 @@ BLOCK_CHARS = 2_000_000
 #: Remembered words, and remembered piece pairs, of a worker; beyond it the memory starts anew.
 REMEMBERED = 250_000
 #: Bytes of texts that Spark hands to a worker at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: What a character without a piece costs in a unigram model, below its lowest score.
 UNKNOWN_PENALTY = 10.0
 
