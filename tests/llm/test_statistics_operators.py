@@ -93,6 +93,22 @@ def test_automata_share_equal_endings_and_add_weights():
     assert dict(zip(map(tuple, read.tolist()), found.tolist())) == {**dict(zip(map(tuple, phrases.tolist()), weights.tolist())), (1, 2, 3): 6, (4, 4, 4): 6}
 
 
+def test_repeated_words_are_looked_up_once():
+    looked_up = []
+
+    class Numbers(dict):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return self.setdefault(word, len(self))
+
+    shard = collocations.Shard(3)
+    shard.numbers = Numbers({b"\xff": 0})
+    shard.add("en", [b"to", b"be", b"or", b"to", b"be", b"\xff", b"\xc3\x89", b"\xff"])
+    shard.add("en", [b"be", b"\xff"])
+    assert [part.tolist() for part in shard.texts["en"]] == [[1, 2, 3, 1, 2, 0, 4, 0], [2, 0]]
+    assert looked_up == [b"to", b"be", b"or", b"\xff", b"\xc3\x89", b"be", b"\xff"]
+
+
 @pytest.mark.parametrize("values", [[5, 4, 3, 2, 1], [3, 3, 3, 1, 1, 0, 0], [2] * 6, [1e-9, 1e-10, 0], [1e20, 1e19, 1e12]])
 def test_spectrum_of_known_eigenvalues(values):
     turn, _ = np.linalg.qr(np.random.default_rng(3).standard_normal((len(values),) * 2))

@@ -13,11 +13,12 @@ import pickle
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,20 @@ def begins(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def in_order(names: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """Distinct ``names`` sorted, and the position of each given one among them, counted from 1."""
+    order = pc.array_sort_indices(names).to_numpy()
+    rank = np.empty(len(names), np.int64)
+    rank[order] = np.arange(1, len(names) + 1)
+    return names.take(pa.array(order)).to_numpy(zero_copy_only=False).tolist(), rank
+
+
 def build(words: list[bytes], phrases: np.ndarray, weights: np.ndarray) -> bytes:
     """Automaton of sorted ``phrases`` (rows of three positions in ``words``, counted from 1; 0 for no word)."""
-    used, labels = np.unique(phrases, return_inverse=True)
+    labels, used = pd.factorize(phrases.ravel(), sort=True)
     shift = 0 if len(used) and used[0] == 0 else 1
     one, two, three = (labels.reshape(phrases.shape) + shift).T
-    names = b" ".join([words[i - 1] for i in used[used > 0].tolist()])
+    names = b" ".join(map(words.__getitem__, (used[used > 0] - 1).tolist()))
     # One state per beginning of one word, and one per beginning of two words.
     first, second = begins(one), begins(one, two)
     size = np.diff(second, append=len(one))
@@ -66,7 +75,9 @@ def build(words: list[bytes], phrases: np.ndarray, weights: np.ndarray) -> bytes
     mark = (three.astype(np.uint64) * _ODD ^ weights.astype(np.uint64)) * _ODD2
     mark ^= mark >> np.uint64(29)
     sums = np.add.reduceat(mark * _ODD3, second) if len(second) else mark
-    _, where, state = np.unique(sums + size.astype(np.uint64), return_index=True, return_inverse=True)
+    state, _ = pd.factorize(sums + size.astype(np.uint64))
+    # States are numbered as they appear, so each first one has a new highest number.
+    where = np.flatnonzero(np.diff(np.maximum.accumulate(state), prepend=-1))
     inside = np.arange(len(one)) - np.repeat(second, size)
     twin = np.minimum(np.repeat(second[where[state]], size) + inside, max(len(one) - 1, 0))
     differs = (three[twin] != three) | (weights[twin] != weights) | np.repeat(size[where[state]] != size, size)
@@ -92,16 +103,37 @@ def read(automaton: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 def union(automata: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Words, sorted phrases and summed weights of several automata."""
     parts = [read(a) for a in automata]
-    words = sorted(set().union(*(p[0] for p in parts)))
-    number = dict(zip(words, count(1)))
-    phrases = np.concatenate([np.array([0, *map(number.__getitem__, w)])[p] for w, p, _ in parts])
+    names = pa.array(chain.from_iterable(p[0] for p in parts), pa.large_binary()).dictionary_encode()
+    words, rank = in_order(names.dictionary)
+    numbers = np.split(rank[names.indices.to_numpy()], np.cumsum([len(p[0]) for p in parts])[:-1])
+    phrases = np.concatenate([np.append(0, n)[p] for n, (_, p, _) in zip(numbers, parts)])
     weights = np.concatenate([w for _, _, w in parts])
+    del parts, names, numbers
     one, two, three = phrases.T
     base = len(words) + 1
-    order = np.argsort((one * base + two) * base + three) if base**3 < 2**63 else np.lexsort((three, two, one))
-    phrases, weights = phrases[order], weights[order]
-    new = begins(*phrases.T)
-    return words, phrases[new], np.add.reduceat(weights, new)
+    if base**3 < 2**63:
+        keys = (one * base + two) * base + three
+        order = np.argsort(keys)
+        new = begins(keys[order])
+    else:
+        order = np.lexsort((three, two, one))
+        new = begins(*phrases[order].T)
+    return words, phrases[order[new]], np.add.reduceat(weights[order], new)
+
+
+def counted(text: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct phrases of a text in order, each as one number with its words as digits, and their occurrences."""
+    one, two, three = text[:-2], text[1:-1], text[2:]
+    pair = one * base + two
+    found = []
+    for keys in (one[one > 0] * base * base, pair[(one > 0) & (two > 0)] * base, (pair * base + three)[(one > 0) & (two > 0) & (three > 0)]):
+        keys.sort()
+        new = begins(keys)
+        found.append((keys[new], np.diff(new, append=len(keys))))
+    keys, weights = (np.concatenate(x) for x in zip(*found))
+    # The three lists are sorted already, which a stable sort makes use of.
+    order = np.argsort(keys, kind="stable")
+    return keys[order], weights[order]
 
 
 class Shard:
@@ -118,17 +150,18 @@ class Shard:
         self.size = 0
 
     def add(self, lang: str, words: list[bytes]) -> None:
-        self.texts[lang].append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+        # Only distinct words are looked up one by one.
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        self.texts[lang].append(numbers[coded.indices.to_numpy()])
         self.size += len(words)
 
     def automata(self, last: bool) -> Iterator[pd.DataFrame]:
         """Automata of all phrases. Unless it is the ``last`` call, phrases that begin with the last two
         words of a language wait for the words after them."""
-        names = list(self.numbers)
-        order = sorted(range(1, len(names)), key=names.__getitem__)
-        words = [names[i] for i in order]
-        rank = np.zeros(len(names), np.int64)
-        rank[order] = np.arange(1, len(names))
+        words, rank = in_order(pa.array(list(self.numbers)[1:], pa.binary()))
+        rank = np.append(0, rank)
         hashes = np.array([0, *map(zlib.crc32, words)], np.uint64)
         waiting = {}
         for lang, parts in self.texts.items():
@@ -144,19 +177,19 @@ class Shard:
 
     def _cut(self, lang: str, words: list[bytes], hashes: np.ndarray, text: np.ndarray) -> Iterator[pd.DataFrame]:
         base = len(words) + 1
-        one, two, three = text[:-2], text[1:-1], text[2:]
-        pair = one * base + two
-        found = []
-        for keys in (one[one > 0] * base * base, pair[(one > 0) & (two > 0)] * base, (pair * base + three)[(one > 0) & (two > 0) & (three > 0)]):
-            keys = np.sort(keys)
-            new = begins(keys)
-            found.append((keys[new], np.diff(new, append=len(keys))))
-        keys, weights = (np.concatenate(x) for x in zip(*found))
-        phrases = np.stack((keys // (base * base), keys // base % base, keys % base), axis=1)
-        one, two, three = hashes[phrases].T
-        mixed = (one * _ODD ^ two * _ODD2 ^ three % np.uint64(DEALT) * _ODD3) * _ODD2
-        ranges = ((mixed >> np.uint64(32)) % np.uint64(self.ranges)).astype(np.int64)
-        order = np.lexsort((keys, ranges))
+        keys, weights = counted(text, base)
+        phrases = np.empty((len(keys), 3), np.int32)
+        for i in (2, 1, 0):
+            rest = keys // base
+            phrases[:, i] = keys - rest * base
+            keys = rest
+        mixed = (hashes * _ODD)[phrases[:, 0]]
+        mixed ^= (hashes * _ODD2)[phrases[:, 1]]
+        mixed ^= (hashes % np.uint64(DEALT) * _ODD3)[phrases[:, 2]]
+        mixed *= _ODD2
+        ranges = narrow((mixed >> np.uint64(32)) % np.uint64(self.ranges))
+        del keys, rest, mixed
+        order = np.argsort(ranges, kind="stable")
         bounds = np.searchsorted(ranges[order], np.arange(self.ranges + 1))
         for i in range(self.ranges):
             rows = order[bounds[i] : bounds[i + 1]]
